@@ -449,6 +449,7 @@ def calendar_ma(g: pd.DataFrame, n: int, col: str = "close") -> list:
     dates = list(g.date)
     closes = [None if pd.isna(x) else round(float(x), 2) for x in g[col]]
     for i, d in enumerate(dates):
-        vals = [closes[j] for j in range(len(dates)) if d - dt.timedelta(days=n) < dates[j] <= d and closes[j] is not None]
+        lo = bisect.bisect_right(dates, d - dt.timedelta(days=n))
+        vals = [closes[j] for j in range(lo, i + 1) if closes[j] is not None]
         out.append(sum(vals) / len(vals) if vals else None)
     return out

@@ -35,8 +35,9 @@ def normalise(rows) -> list[tuple]:
 
 def assert_same_rows(got, expected) -> None:
     g, e = normalise(got), normalise(expected)
-    missing = [r for r in e if r not in set(g)][:5]
-    extra = [r for r in g if r not in set(e)][:5]
+    g_set, e_set = set(g), set(e)
+    missing = [r for r in e if r not in g_set][:5]
+    extra = [r for r in g if r not in e_set][:5]
     assert len(g) == len(e) and not missing and not extra, (
         f"got {len(g)} rows, expected {len(e)}; missing {missing}; extra {extra}"
     )
