@@ -25,13 +25,23 @@ _NAMED_ENTITIES = {
 _named_map: Column | None = None
 
 
+def _sql_text(text: str) -> str:
+    """A SQL string literal for ``text``, every non-alphanumeric character as a \\u escape."""
+    units = text.encode("utf-16-be")
+    out = []
+    for i in range(0, len(units), 2):
+        code = int.from_bytes(units[i:i + 2], "big")
+        ch = chr(code)
+        out.append(ch if ch.isascii() and ch.isalnum() else f"\\u{code:04x}")
+    return "'" + "".join(out) + "'"
+
+
 def _entity_map() -> Column:
+    """The named references as one SQL map literal (a single expression to parse)."""
     global _named_map
     if _named_map is None:
-        pairs = []
-        for name, text in sorted(_NAMED_ENTITIES.items()):
-            pairs += [F.lit(name), F.lit(text)]
-        _named_map = F.create_map(*pairs)
+        pairs = ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in sorted(_NAMED_ENTITIES.items()))
+        _named_map = F.expr(f"map({pairs})")
     return _named_map
 
 
