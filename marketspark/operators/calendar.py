@@ -102,8 +102,8 @@ def find_trading_days(
 ) -> DataFrame:
     """The ``days`` open days before or after each anchor date.
 
-    Direction words follow the exchange tools: ``'forward'`` (or ``'past'``)
-    searches earlier dates, ``'backward'`` (or ``'future'``) later ones.  An
+    Direction words are reversed from their English sense: ``'forward'`` (or
+    ``'past'``) searches earlier dates, ``'backward'`` (or ``'future'``) later ones.  An
     open anchor counts only with ``include_today``; a closed or unknown anchor
     never counts.  Fewer days come back where the calendar ends.
 
