@@ -17,11 +17,11 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _TAG = r"(?s)<[^>]*>"
 _ENTITY_TOKENS = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,31};|[^&]+|&)"
 
-# Named character references of HTML5, taken from the Python standard
-# library's table (only the forms terminated by ';').
-_NAMED_ENTITIES = {
-    "&" + name: text for name, text in html.entities.html5.items() if name.endswith(";")
-}
+# Named character references: the HTML 4 set from the Python standard
+# library's table, plus &apos;.  (The full HTML5 list has over 2,000 names; a
+# literal map that large would dominate the analysis of every page plan.)
+_NAMED_ENTITIES = {"&" + name + ";": chr(code) for name, code in html.entities.name2codepoint.items()}
+_NAMED_ENTITIES["&apos;"] = "'"
 _named_map: Column | None = None
 
 

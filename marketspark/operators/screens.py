@@ -43,13 +43,21 @@ def _date_array(dates: list[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates]) if dates else F.array().cast("array<date>")
 
 
-def _with_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
+def _threshold_values(thresholds: DataFrame, n: int) -> tuple[Column, Column, Column, Column]:
+    """The threshold fractions for window length ``n`` as literals (null when there is no row).
+
+    The table holds one row per window length, so the lookup returns at most
+    one row; it is resolved once and the fractions enter the plan as constants.
+    """
+    rows = thresholds_for(thresholds, n).limit(1).collect()
+    values = tuple(rows[0]) if rows else (None, None, None, None)
+    return tuple(F.lit(v).cast("double") for v in values)
 
 
-def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Left-join a frame of at most one row (broadcast) onto every row of ``df``."""
-    return _with_key(df).join(F.broadcast(_with_key(one_row)), "_one", "left").drop("_one")
+def _day_is_open(calendar: DataFrame, date: str) -> Column:
+    """Whether ``date`` is open in the calendar (false when absent), as a literal."""
+    rows = calendar.where(F.col("date") == F.to_date(F.lit(date))).select("day_of_stock").limit(1).collect()
+    return F.lit(bool(rows) and rows[0].day_of_stock != -1)
 
 
 # Rising stocks --------------------------------------------------------------
@@ -171,12 +179,6 @@ def ma_gap_screen_fresh(
 # Relative volume ------------------------------------------------------------
 
 
-def _day_status(calendar: DataFrame, date: str) -> DataFrame:
-    return calendar.where(F.col("date") == F.to_date(F.lit(date))).select(
-        is_open_day(F.col("day_of_stock")).alias("_open")
-    )
-
-
 def volume_class(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame, n: int, date: str) -> DataFrame:
     """Volume class of every stock on ``date``: ``stock_code, volume_rank, volume_class``.
 
@@ -199,9 +201,7 @@ def volume_class(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame, n:
         .select(STOCK, "volume_rank")
     )
     ranked = stocks.join(day_rank, STOCK, "left")
-    ranked = _attach_one_row(ranked, _day_status(calendar, date))
-    ranked = _attach_one_row(ranked, thresholds_for(thresholds, n))
-    cls = volume_class_expr(F.col("volume_rank"), n, F.col("_open"), F.col("_vh"), F.col("_h"), F.col("_l"), F.col("_vl"))
+    cls = volume_class_expr(F.col("volume_rank"), n, _day_is_open(calendar, date), *_threshold_values(thresholds, n))
     return ranked.select(STOCK, F.col("volume_rank").cast("int"), cls.alias("volume_class"))
 
 
@@ -223,8 +223,7 @@ def volume_class_all_days(
     )
     grid = distinct_bars(bars).select(STOCK).distinct().select(STOCK, F.explode(days).alias("date"))
     ranked = grid.join(ranks, [STOCK, "date"], "left")
-    ranked = _attach_one_row(ranked, thresholds_for(thresholds, n))
-    cls = volume_class_expr(F.col("volume_rank"), n, F.lit(True), F.col("_vh"), F.col("_h"), F.col("_l"), F.col("_vl"))
+    cls = volume_class_expr(F.col("volume_rank"), n, F.lit(True), *_threshold_values(thresholds, n))
     return ranked.select(STOCK, "date", F.col("volume_rank").cast("int"), cls.alias("volume_class"))
 
 
@@ -251,8 +250,8 @@ def kd_cross_volume(
         .select(STOCK, "date", "result", "volume_rank")
     )
     cal = F.broadcast(calendar.select("date", is_open_day(F.col("day_of_stock")).alias("_open")))
-    joined = _attach_one_row(signals.join(cal, "date", "left"), thresholds_for(thresholds, n))
-    cls = volume_class_expr(F.col("volume_rank"), n, F.col("_open"), F.col("_vh"), F.col("_h"), F.col("_l"), F.col("_vl"))
+    joined = signals.join(cal, "date", "left")
+    cls = volume_class_expr(F.col("volume_rank"), n, F.col("_open"), *_threshold_values(thresholds, n))
     return joined.select(STOCK, "date", "result", cls.alias("volume_class"))
 
 
