@@ -55,3 +55,20 @@ def drop_unchanged(
     kept_rest = with_prev.where(F.col("_prev").isNotNull() & ~F.col("_record").eqNullSafe(F.col("_prev")))
     cols = df.columns
     return kept_rest.select(*cols).unionByName(kept_first.select(*cols))
+
+
+def order_slices(df: DataFrame, order_col: str, slices: int = 64) -> Column:
+    """An ordered slice number for :func:`drop_unchanged`, from quantiles of ``order_col``.
+
+    The ``slices - 1`` cut points are approximate quantiles of the whole
+    column (one small aggregation, at most ``slices`` values come back), so
+    every slice holds about the same share of rows, and a key that owns many
+    rows is spread over many slices.  The slice never decreases along
+    ``order_col``, which is all exactness needs.
+    """
+    probs = [i / slices for i in range(1, slices)]
+    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * slices)))) if slices > 1 else []
+    if not cuts:
+        return F.lit(0)
+    bounds = F.array(*[F.lit(c) for c in cuts])
+    return F.size(F.filter(bounds, lambda b: b <= F.col(order_col)))

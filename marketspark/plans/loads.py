@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from marketspark import schemas
-from marketspark.operators.changes import drop_unchanged
+from marketspark.operators.changes import drop_unchanged, order_slices
 from marketspark.operators.indicators import candle_trend, moving_averages
 from marketspark.plans import inputs
 from marketspark.session import run_dir
@@ -43,9 +43,14 @@ def security_master_load(spark: SparkSession, tables: str, location: str | None
 
 
 def history_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Parsed history rows with records equal to the stock's previous one dropped."""
+    """Parsed history rows with records equal to the stock's previous one dropped.
+
+    Arrival order is split into slices by quantiles of ``seq``, so a stock
+    with a large share of the payloads is compared across many tasks.
+    """
     candidates = history.history_candidates(inputs.history_payloads(spark, tables))
-    kept = drop_unchanged(candidates, schemas.QUOTE_RECORD_COLUMNS, ["seq", "position"])
+    slices = order_slices(read_table(spark, tables, "history_payloads"), "seq")
+    kept = drop_unchanged(candidates, schemas.QUOTE_RECORD_COLUMNS, ["seq", "position"], bucket=slices)
     return kept.select(*history.HISTORY_ROW_COLUMNS)
 
 

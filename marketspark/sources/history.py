@@ -4,8 +4,8 @@ A history payload is the exchange's JSON for one stock and month:
 ``{"stat", "date", "title", "data": [[9 cells], ...]}`` with cells ROC date,
 shares, turnover, open, high, low, close, change and trade count, numbers as
 text with thousands commas.  Each landed row is parsed on its own, so the
-work is narrow; landed copies (same ``seq``) are dropped with a shuffle by
-stock, which later per-stock steps reuse.
+work is narrow; landed copies (same ``seq``) are dropped with a shuffle on
+``seq``, which spreads evenly whatever the mix of stocks.
 """
 
 from __future__ import annotations
@@ -25,12 +25,8 @@ HISTORY_ROW_COLUMNS = (
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Landed rows with copies (same ``seq``) counted once.
-
-    Copies share their stock code, so the rows are hash-partitioned by stock
-    and de-duplicated there; per-stock steps downstream reuse the exchange.
-    """
-    return payloads.repartition("stock_code").dropDuplicates(["stock_code", "seq"])
+    """Landed rows with copies (same ``seq``) counted once (hashed on the unique ``seq``)."""
+    return payloads.dropDuplicates(["seq"])
 
 
 def cell(i: int) -> Column:

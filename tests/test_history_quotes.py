@@ -133,3 +133,23 @@ def test_change_state_survives_restart_and_batch_split(spark, tmp_path):
     got = [r.seq for r in spark.read.parquet(out).orderBy("seq").collect()]
     assert got == [1, 3, 5]
     assert os.path.isdir(ckpt)
+
+
+def test_live_quotes_backfill_equals_stream(spark, tables):
+    expected = brute.live_ingest(tables)
+    cols = list(streams.LIVE_COLUMNS)
+    assert_same_rows(rows_of(streams.live_quotes_backfill(spark, tables), cols),
+                     [tuple(r[c] for c in cols) for r in expected])
+
+
+def test_avg_price_quotes(spark, small_tables):
+    hist = brute.drop_unchanged(brute.history_candidates(small_tables), order=lambda r: (r["seq"], r["position"]))
+    rows = hist + brute.live_ingest(small_tables)
+    sums = {}
+    for r in rows:
+        s = sums.setdefault(r["stock_code"], [0.0, 0])
+        if dt.date(2025, 1, 1) <= r["date"] <= dt.date(2025, 12, 31):
+            s[0] += r["close"]
+            s[1] += 1
+    expected = [(k, v[0] / v[1] if v[1] else None) for k, v in sums.items()]
+    assert_same_rows(rows_of(streams.avg_price_quotes(spark, small_tables)), expected)
