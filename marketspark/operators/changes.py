@@ -43,18 +43,19 @@ def drop_unchanged(
 
     sliced = df.withColumn("_slice", bucket).withColumn("_record", record)
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    with_prev = sliced.withColumn("_prev", F.lag("_record").over(in_slice))
+    with_prev = sliced.withColumn("_prev", F.lag("_record").over(in_slice)).withColumn(
+        "_is_last", F.lead(F.lit(True)).over(in_slice).isNull()
+    )
 
-    ordering = F.struct(*order)
-    summary = sliced.groupBy(key, "_slice").agg(F.max_by("_record", ordering).alias("_last"))
+    # The last record of each slice comes from the same windowed pass (the
+    # exchange is reused), then moves one slice forward along each key.
+    summary = with_prev.where("_is_last").select(key, "_slice", F.col("_record").alias("_last"))
     across = Window.partitionBy(key).orderBy("_slice")
     boundary = summary.select(key, "_slice", F.lag("_last").over(across).alias("_prev_slice_last"))
 
-    firsts = with_prev.where(F.col("_prev").isNull()).join(boundary, [key, "_slice"], "left")
-    kept_first = firsts.where(~F.col("_record").eqNullSafe(F.col("_prev_slice_last")))
-    kept_rest = with_prev.where(F.col("_prev").isNotNull() & ~F.col("_record").eqNullSafe(F.col("_prev")))
-    cols = df.columns
-    return kept_rest.select(*cols).unionByName(kept_first.select(*cols))
+    joined = with_prev.join(boundary, [key, "_slice"], "left")
+    previous = F.when(F.col("_prev").isNull(), F.col("_prev_slice_last")).otherwise(F.col("_prev"))
+    return joined.where(~F.col("_record").eqNullSafe(previous)).select(*df.columns)
 
 
 def order_slices(df: DataFrame, order_col: str, slices: int = 64) -> Column:

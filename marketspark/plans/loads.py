@@ -15,7 +15,7 @@ from marketspark import schemas
 from marketspark.operators.changes import drop_unchanged, order_slices
 from marketspark.operators.indicators import candle_trend, moving_averages
 from marketspark.plans import inputs
-from marketspark.session import run_dir
+from marketspark.session import run_dir, shared_dir
 from marketspark.sinks import storage
 from marketspark.sources import history, pages, quotes
 from marketspark.sources.tables import read_table
@@ -48,7 +48,10 @@ def history_quotes(spark: SparkSession, tables: str) -> DataFrame:
     Arrival order is split into slices by quantiles of ``seq``, so a stock
     with a large share of the payloads is compared across many tasks.
     """
-    candidates = history.history_candidates(inputs.history_payloads(spark, tables))
+    # Parsed once into the shared checkpoint folder: change detection reads it
+    # twice (rows and slice boundaries) and a lost executor resumes from it.
+    shared_dir(spark)
+    candidates = history.history_candidates(inputs.history_payloads(spark, tables)).checkpoint()
     slices = order_slices(read_table(spark, tables, "history_payloads"), "seq")
     kept = drop_unchanged(candidates, schemas.QUOTE_RECORD_COLUMNS, ["seq", "position"], bucket=slices)
     return kept.select(*history.HISTORY_ROW_COLUMNS)
