@@ -91,7 +91,9 @@ def _cents(price: Column) -> Column:
     return (price.cast("decimal(20,2)") * 100).cast("long")
 
 
-def with_moving_averages(bars: DataFrame, windows: Iterable[int] = MA_WINDOWS, source: str = "close") -> DataFrame:
+def with_moving_averages(
+    bars: DataFrame, windows: Iterable[int] = MA_WINDOWS, source: str = "close", copies: bool = False
+) -> DataFrame:
     """Add ``ma{N}``: mean of ``source`` over the stock's bars in ``(date - N days, date]``.
 
     Windows span calendar days, not rows, so a Monday MA5 usually averages
@@ -99,20 +101,28 @@ def with_moving_averages(bars: DataFrame, windows: Iterable[int] = MA_WINDOWS, s
     Instead of re-aggregating a sliding frame per row, each average is a
     difference of two running totals (up to today, up to N days back) over
     integer cents, which Spark evaluates incrementally in one sort.
+
+    With ``copies`` the input may repeat a bar: every row is kept and gets
+    the averages, but only one copy per stock and date is counted.  Both
+    windows partition by stock, so this needs no extra exchange.
     """
     day = F.unix_date("date")
     w = Window.partitionBy(STOCK).orderBy(day)
     upto_today = w.rangeBetween(Window.unboundedPreceding, 0)
     cents = _cents(F.col(source))
+    out = bars
+    if copies:
+        one_copy = Window.partitionBy(STOCK, "date").orderBy(F.lit(1))
+        out = out.withColumn("_counted", F.row_number().over(one_copy) == 1)
+        cents = F.when(F.col("_counted"), cents)
     total = F.sum(cents).over(upto_today)
     count = F.count(cents).over(upto_today)
-    out = bars
     for n in windows:
         before = w.rangeBetween(Window.unboundedPreceding, -n)
         s = total - F.coalesce(F.sum(cents).over(before), F.lit(0))
         k = count - F.coalesce(F.count(cents).over(before), F.lit(0))
         out = out.withColumn(f"ma{n}", F.when(k > 0, s / (F.lit(100.0) * k)).cast("double"))
-    return out
+    return out.drop("_counted") if copies else out
 
 
 def moving_averages(bars: DataFrame, windows: Iterable[int] = MA_WINDOWS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketspark import schemas
-from marketspark.operators.bars import STOCK, distinct_bars
+from marketspark.operators.bars import STOCK
 from marketspark.operators.indicators import with_moving_averages
 
 
@@ -69,10 +69,8 @@ def refresh_moving_averages(bars: DataFrame, stock_codes: list[str] | None, loca
     chooses every stock.  Returns the snapshot path.
     """
     chosen = F.lit(True) if stock_codes is None else F.col(STOCK).isin(stock_codes)
-    picked = bars.where(chosen)
-    fresh = moving_averages_by_key(picked)
-    refreshed = picked.drop(*schemas.MA_COLUMNS).join(fresh, [STOCK, "date"], "left")
-    out = refreshed.select(*schemas.BAR_COLUMNS)
+    picked = bars.where(chosen).repartition(STOCK).drop(*schemas.MA_COLUMNS)
+    out = with_moving_averages(picked, copies=True).select(*schemas.BAR_COLUMNS)
     if stock_codes is not None:
         out = out.unionByName(bars.where(~chosen | F.col(STOCK).isNull()).select(*schemas.BAR_COLUMNS))
     path = new_snapshot(location)
@@ -80,10 +78,6 @@ def refresh_moving_averages(bars: DataFrame, stock_codes: list[str] | None, loca
     return path
 
 
-def moving_averages_by_key(bars: DataFrame) -> DataFrame:
-    return with_moving_averages(distinct_bars(bars)).select(STOCK, "date", *schemas.MA_COLUMNS)
-
-
 MERGED_BAR_COLUMNS = (
     "stock_code", "date", "volume", "turnover", "open", "high", "low", "close", "change",
     "change_signed", "trade_count", "seq",
