@@ -63,13 +63,20 @@ def kline_series(bars: DataFrame, year: int, stock_code: str | None = None) -> D
     return series.select(STOCK, *cols).orderBy(STOCK, "date")
 
 
-def avg_price(bars: DataFrame, start: str, end: str) -> DataFrame:
+def avg_price(bars: DataFrame, start: str, end: str, stock_code: str | None = None) -> DataFrame:
     """Mean close of every stock over ``[start, end]``: ``stock_code, avg_close``.
 
     Every stock of ``bars`` gets a row; it is null without closes in range.
-    One pass: the range is a condition inside the aggregate.
+    One pass: the range is a condition inside the aggregate.  With
+    ``stock_code`` the result is that stock's single row, null when it has
+    no bars at all (a global aggregate over the filtered bars).
     """
     in_range = F.when(date_between(start, end), F.col("close"))
+    if stock_code is not None:
+        one = bars.where((F.col(STOCK) == stock_code) & date_between(start, end))
+        return distinct_bars(one).agg(F.avg("close").cast("double").alias("avg_close")).select(
+            F.lit(stock_code).alias(STOCK), "avg_close"
+        )
     return distinct_bars(bars).groupBy(STOCK).agg(F.avg(in_range).cast("double").alias("avg_close"))
 
 

@@ -240,3 +240,15 @@ def test_moving_average_refresh_leaves_other_stocks(spark, small_tables, tmp_pat
     assert_same_rows(rows_of(snap.where(snap.stock_code.isin(others)), cols),
                      rows_of(raw.where(raw.stock_code.isin(others)), cols))
     assert snap.count() == raw.count()
+
+
+def test_avg_price_for_one_stock(spark, small_tables):
+    from marketspark.operators.bars import avg_price
+
+    bars = inputs.raw_bars(spark, small_tables)
+    every = {r.stock_code: r.avg_close for r in avg_price(bars, "2023-01-01", "2023-12-31").collect()}
+    code = sorted(every)[0]
+    one = avg_price(bars, "2023-01-01", "2023-12-31", stock_code=code).collect()
+    assert [(r.stock_code, r.avg_close) for r in one] == [(code, every[code])]
+    missing = avg_price(bars, "2023-01-01", "2023-12-31", stock_code="no-such-code").collect()
+    assert [(r.stock_code, r.avg_close) for r in missing] == [("no-such-code", None)]
