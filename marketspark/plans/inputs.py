@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from marketspark.operators.bars import distinct_bars
 from marketspark.operators.calendar import trading_calendar
 from marketspark.sources.history import distinct_payloads
 from marketspark.sources.pages import holiday_schedule, listing_section, security_master, top_holdings
-from marketspark.sources.tables import read_bars, read_table
+from marketspark.sources.tables import read_bars, read_table, table_path
 
 
 def bars(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,9 +27,31 @@ def schedule(spark: SparkSession, tables: str) -> DataFrame:
     return holiday_schedule(read_table(spark, tables, "holiday_pages"))
 
 
+_CALENDARS: dict[tuple, DataFrame] = {}
+
+
+def _version(path: str) -> float | None:
+    """Modification time of a local table, None when it cannot be read cheaply."""
+    try:
+        return os.stat(path).st_mtime
+    except OSError:
+        return None
+
+
 def calendar(spark: SparkSession, tables: str) -> DataFrame:
-    """The trading calendar built from the landed holiday pages."""
-    return trading_calendar(schedule(spark, tables))
+    """The trading calendar built from the landed holiday pages.
+
+    Many jobs join against it, so within one application it is built once
+    per holiday-page table version and kept cached (a few thousand rows).
+    """
+    path = table_path(tables, "holiday_pages")
+    version = _version(path)
+    if version is None:
+        return trading_calendar(schedule(spark, tables))
+    key = (spark.sparkContext.applicationId, path, version)
+    if key not in _CALENDARS:
+        _CALENDARS[key] = trading_calendar(schedule(spark, tables)).cache()
+    return _CALENDARS[key]
 
 
 def securities(spark: SparkSession, tables: str) -> DataFrame:
