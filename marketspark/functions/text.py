@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import html.entities
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java regex fragments.  (?U) makes \s match every Unicode white-space
@@ -75,6 +75,19 @@ def decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` computed exactly once per row.
+
+    Catalyst inlines a projected expression into every later filter and
+    projection that refers to it, so an expensive parse (``from_json``) that
+    is referred to several times would run several times.  Columns produced
+    by a generator are not inlined; wrapping them in a one-element ``inline``
+    keeps each parse to one evaluation per row.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def strip_unicode(text: Column) -> Column:
     """Remove leading and trailing Unicode white space, keep inner spacing."""
     return F.regexp_replace(text, _EDGE_SPACE, "")

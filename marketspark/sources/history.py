@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.text import integer_text, roc_date, safe_number
+from marketspark.functions.text import evaluate_once, integer_text, roc_date, safe_number
 
 _HISTORY_JSON = "struct<data: array<array<string>>, _corrupt_record: string>"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
@@ -35,10 +35,8 @@ def cell(i: int) -> Column:
 
 def parsed_history(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``_json`` (the parsed body) and ``_bad_json``."""
-    parsed = F.from_json("body", _HISTORY_JSON, _JSON_OPTIONS)
-    return payloads.withColumn("_json", parsed).withColumn(
-        "_bad_json", F.col("_json").isNull() | F.col("_json._corrupt_record").isNotNull()
-    )
+    parsed = evaluate_once(payloads, _json=F.from_json("body", _HISTORY_JSON, _JSON_OPTIONS))
+    return parsed.withColumn("_bad_json", F.col("_json").isNull() | F.col("_json._corrupt_record").isNotNull())
 
 
 def has_data(body: Column) -> Column:
