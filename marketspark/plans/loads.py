@@ -42,28 +42,37 @@ def security_master_load(spark: SparkSession, tables: str, location: str | None
     return spark.read.schema(schemas.SECURITIES).parquet(os.path.join(base, "securities"))
 
 
-def history_quotes(spark: SparkSession, tables: str) -> DataFrame:
+def history_quotes(spark: SparkSession, tables: str, elements: DataFrame | None = None) -> DataFrame:
     """Parsed history rows with records equal to the stock's previous one dropped.
 
     Arrival order is split into slices by quantiles of ``seq``, so a stock
     with a large share of the payloads is compared across many tasks.
     """
-    # Parsed once into the shared checkpoint folder: change detection reads it
-    # twice (rows and slice boundaries) and a lost executor resumes from it.
-    shared_dir(spark)
-    candidates = history.history_candidates(inputs.history_payloads(spark, tables)).checkpoint()
+    if elements is None:
+        elements = parsed_elements(spark, tables)
+    candidates = history.candidates_of(elements)
     slices = order_slices(read_table(spark, tables, "history_payloads"), "seq")
     kept = drop_unchanged(candidates, schemas.QUOTE_RECORD_COLUMNS, ["seq", "position"], bucket=slices)
     return kept.select(*history.HISTORY_ROW_COLUMNS)
 
 
+def parsed_elements(spark: SparkSession, tables: str) -> DataFrame:
+    """History elements parsed once into the shared checkpoint folder.
+
+    Rejects, candidates and change detection (which reads the rows twice)
+    all start from it, and a lost executor resumes from it.
+    """
+    shared_dir(spark)
+    return history.history_elements(inputs.history_payloads(spark, tables)).checkpoint()
+
+
 def daily_history_load(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Parse history payloads, quarantine bad elements, append changed rows to the quotes table."""
     base = location or run_dir(spark, "history")
-    payloads = inputs.history_payloads(spark, tables)
-    storage.append_table(history.history_rejects(payloads), os.path.join(base, "history_rejects"))
+    elements = parsed_elements(spark, tables)
+    storage.append_table(history.rejects_of(elements), os.path.join(base, "history_rejects"))
     quotes_path = os.path.join(base, "quotes", "source=history")
-    storage.append_quotes(history_quotes(spark, tables), quotes_path)
+    storage.append_quotes(history_quotes(spark, tables, elements), quotes_path)
     return spark.read.schema(schemas.QUOTES).parquet(quotes_path).select(*history.HISTORY_ROW_COLUMNS)
 
 

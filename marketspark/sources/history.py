@@ -51,39 +51,41 @@ def history_elements(payloads: DataFrame) -> DataFrame:
     ``reason`` is null for an element that parses, else the first failed
     check: ``cell_count`` (not nine cells), ``bad_date`` (cell 0 not a valid
     ``yyy/mm/dd`` ROC date), ``bad_integer`` (shares or trade count not an
-    optional sign and digits once commas are removed).
+    optional sign and digits once commas are removed).  A body that is not
+    JSON gives one row with null position and cells and reason ``bad_json``;
+    a body without data gives nothing.  Each body is parsed once.
     """
-    elements = parsed_history(payloads).where(~F.col("_bad_json")).select(
-        "seq", "stock_code", "month",
-        F.posexplode(F.col("_json.data")).alias("position", "cells"),
+    parsed = parsed_history(payloads)
+    entries = F.when(
+        F.col("_bad_json"), F.array(F.lit(None).cast("array<string>"))
+    ).otherwise(F.col("_json.data"))
+    elements = parsed.select(
+        "seq", "stock_code", "month", "_bad_json",
+        F.posexplode(entries).alias("position", "cells"),
     )
     reason = (
-        F.when(F.coalesce(F.size("cells"), F.lit(-1)) != 9, F.lit("cell_count"))
+        F.when(F.col("_bad_json"), F.lit("bad_json"))
+        .when(F.coalesce(F.size("cells"), F.lit(-1)) != 9, F.lit("cell_count"))
         .when(roc_date(cell(0)).isNull(), F.lit("bad_date"))
         .when(integer_text(cell(1)).isNull() | integer_text(cell(8)).isNull(), F.lit("bad_integer"))
     )
-    return elements.withColumn("position", F.col("position").cast("int")).withColumn("reason", reason)
+    position = F.when(~F.col("_bad_json"), F.col("position").cast("int"))
+    return elements.select("seq", "stock_code", "month", position.alias("position"), "cells", reason.alias("reason"))
 
 
-def history_rejects(payloads: DataFrame) -> DataFrame:
-    """Bodies that are not JSON (position null, ``bad_json``) and elements that fail a check."""
-    bad_bodies = parsed_history(payloads).where(F.col("_bad_json")).select(
-        "seq", "stock_code", "month", F.lit(None).cast("int").alias("position"), F.lit("bad_json").alias("reason")
-    )
-    bad_elements = history_elements(payloads).where(F.col("reason").isNotNull()).select(
-        "seq", "stock_code", "month", "position", "reason"
-    )
-    return bad_bodies.unionByName(bad_elements)
+def rejects_of(elements: DataFrame) -> DataFrame:
+    """The failing rows of :func:`history_elements`: ``seq, stock_code, month, position, reason``."""
+    return elements.where(F.col("reason").isNotNull()).select("seq", "stock_code", "month", "position", "reason")
 
 
-def history_candidates(payloads: DataFrame) -> DataFrame:
-    """Typed daily rows from every element that parses, with ``position``.
+def candidates_of(elements: DataFrame) -> DataFrame:
+    """Typed daily rows from the passing rows of :func:`history_elements`, with ``position``.
 
     Prices and turnover are 'safe numbers' (so a change of ``-1.50`` reads
     1.5); ``change_signed`` restores the sign from the text.
     """
     change = safe_number(cell(7))
-    return history_elements(payloads).where(F.col("reason").isNull()).select(
+    return elements.where(F.col("reason").isNull()).select(
         "stock_code",
         roc_date(cell(0)).alias("date"),
         F.lit("00:00:00").alias("time"),
@@ -101,6 +103,16 @@ def history_candidates(payloads: DataFrame) -> DataFrame:
     )
 
 
+def history_rejects(payloads: DataFrame) -> DataFrame:
+    """Bodies that are not JSON (position null, ``bad_json``) and elements that fail a check."""
+    return rejects_of(history_elements(payloads))
+
+
+def history_candidates(payloads: DataFrame) -> DataFrame:
+    """Typed daily rows from every element of ``payloads`` that parses."""
+    return candidates_of(history_elements(payloads))
+
+
 def backfill_manifest(watchlist: DataFrame, payloads: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Every watched stock and month in range, with landed payload counts and a data flag.
 
