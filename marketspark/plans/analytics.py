@@ -36,22 +36,27 @@ def page_table_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def holiday_schedule(spark: SparkSession, tables: str) -> DataFrame:
+    """Dated entries of each year's latest holiday page, with filled names and the last-session flag."""
     return inputs.schedule(spark, tables)
 
 
 def top_holdings(spark: SparkSession, tables: str) -> DataFrame:
+    """The fund's first ten holdings in page order (used to flag top-holding securities)."""
     return pages.top_holdings(read_table(spark, tables, "holdings_pages"))
 
 
 def listing_section(spark: SparkSession, tables: str) -> DataFrame:
+    """Listing-page rows strictly inside the stock section of each page."""
     return pages.listing_section(read_table(spark, tables, "listing_pages"))
 
 
 def listing_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Stock-section rows that cannot be split into code, name, market and industry."""
     return pages.listing_rejects(pages.listing_section(read_table(spark, tables, "listing_pages")))
 
 
 def trading_day_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Open trading days per calendar year of the trading calendar."""
     return cal_ops.trading_day_count(inputs.calendar(spark, tables))
 
 
@@ -68,10 +73,12 @@ def find_trading_days_future(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def open_day_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars dated on open trading days (dates absent from the calendar count as closed)."""
     return cal_ops.trading_day_filter(inputs.bars(spark, tables), inputs.calendar(spark, tables))
 
 
 def closed_day_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation report: bars dated on closed days or on days the calendar lacks."""
     rows = cal_ops.closed_day_rows(inputs.bars(spark, tables), inputs.calendar(spark, tables))
     return rows.select("stock_code", "date", "reason")
 
@@ -80,26 +87,32 @@ def closed_day_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bars_in_range(spark: SparkSession, tables: str) -> DataFrame:
+    """All bars of all stocks from 2023-10-20 to 2023-12-30, inclusive."""
     return bar_ops.bars_in_range(inputs.raw_bars(spark, tables), "2023-10-20", "2023-12-30")
 
 
 def kline_chart_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart data for stock 3317 in 2025: daily candles in date order with a red/green colour."""
     return bar_ops.kline_series(inputs.raw_bars(spark, tables), 2025, stock_code="3317")
 
 
 def kline_series_all(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart data for every stock in 2024, ordered by stock and date."""
     return bar_ops.kline_series(inputs.raw_bars(spark, tables), 2024)
 
 
 def avg_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean close of every stock over 2023."""
     return bar_ops.avg_price(inputs.raw_bars(spark, tables), "2023-01-01", "2023-12-31")
 
 
 def avg_price_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean close and bar count of every stock in every year it traded."""
     return bar_ops.avg_price_by_year(inputs.raw_bars(spark, tables))
 
 
 def latest_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """The last five bars per stock up to 2025-06-30, ranked from the latest."""
     return bar_ops.latest_bars(inputs.raw_bars(spark, tables), "2025-06-30", 5)
 
 
@@ -107,38 +120,46 @@ def latest_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def candle_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Candle class of every bar against the stock's previous bar."""
     return ind.candle_trend(inputs.bars(spark, tables))
 
 
 def candle_trend_on(spark: SparkSession, tables: str) -> DataFrame:
+    """Candle class of each stock on 2024-06-04 (previous bar found before the date filter)."""
     return ind.candle_trend_on(inputs.bars(spark, tables), "2024-06-04")
 
 
 def candle_class_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of bars of each stock in each candle class."""
     return ind.candle_class_counts(ind.candle_trend(inputs.bars(spark, tables)))
 
 
 def moving_averages(spark: SparkSession, tables: str) -> DataFrame:
+    """The six calendar-day moving averages of close for every bar."""
     return ind.moving_averages(inputs.bars(spark, tables))
 
 
 def kd_cross(spark: SparkSession, tables: str) -> DataFrame:
+    """KD golden and death crosses from 2019 to 2025 (zones 20 and 80), ordered by stock and date."""
     return ind.kd_cross(inputs.bars(spark, tables), "2019-01-01", "2025-12-31", 20, 80).orderBy("stock_code", "date")
 
 
 def volume_class(spark: SparkSession, tables: str) -> DataFrame:
+    """Relative-volume class of every stock on 2025-12-10 among its last 20 bars."""
     return screens.volume_class(
         inputs.raw_bars(spark, tables), inputs.calendar(spark, tables), inputs.thresholds(spark, tables), 20, "2025-12-10"
     )
 
 
 def volume_class_all_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Relative-volume class (20 bars) of every stock on every trading day of 2025."""
     return screens.volume_class_all_days(
         inputs.raw_bars(spark, tables), inputs.calendar(spark, tables), inputs.thresholds(spark, tables), 20, 2025
     )
 
 
 def kd_cross_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """KD crossings together with the same day's relative-volume class (20 bars)."""
     return screens.kd_cross_volume(
         inputs.raw_bars(spark, tables), inputs.calendar(spark, tables), inputs.thresholds(spark, tables),
         20, "2019-01-01", "2025-12-31", 20, 80,
@@ -149,10 +170,12 @@ def kd_cross_volume(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rising_stocks(spark: SparkSession, tables: str) -> DataFrame:
+    """Stocks whose close rose on more than three of their last five bars up to 2025-12-31."""
     return screens.rising_stocks(inputs.raw_bars(spark, tables), "2025-12-31", 5, 3)
 
 
 def rising_stocks_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The rising-stock screen as of every trading day of 2025, for back-testing."""
     return screens.rising_stocks_history(inputs.raw_bars(spark, tables), inputs.calendar(spark, tables), 2025, 5, 3)
 
 
@@ -179,10 +202,12 @@ def ma_gap_screen_fresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def industry_breadth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per industry and day, how many listed stocks' candles rose, fell, stayed flat or are unclassed."""
     return screens.industry_breadth(ind.candle_trend(inputs.bars(spark, tables)), inputs.securities(spark, tables))
 
 
 def top_holding_candles(spark: SparkSession, tables: str) -> DataFrame:
+    """Candle class on 2025-12-10 of each security flagged as a top fund holding."""
     return screens.top_holding_candles(inputs.raw_bars(spark, tables), inputs.securities(spark, tables), "2025-12-10")
 
 
@@ -190,11 +215,13 @@ def top_holding_candles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sql_avg_price(spark: SparkSession, tables: str) -> DataFrame:
+    """Average price over 2023 through the session SQL scalar function, called per stock."""
     sqlfn.register_sql_functions(spark, inputs.raw_bars(spark, tables))
     return sqlfn.avg_price_per_stock(spark, "2023-01-01", "2023-12-31")
 
 
 def sql_candle_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Candle classes through the session SQL table function, applied laterally per stock."""
     sqlfn.register_sql_functions(spark, inputs.raw_bars(spark, tables))
     return sqlfn.candle_trend_lateral(spark)
 

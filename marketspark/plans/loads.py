@@ -77,6 +77,7 @@ def daily_history_load(spark: SparkSession, tables: str, location: str | None =
 
 
 def history_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """History bodies and elements the daily history load cannot parse, with the first failed check."""
     return history.history_rejects(inputs.history_payloads(spark, tables))
 
 
@@ -89,6 +90,7 @@ def daily_history_upsert(spark: SparkSession, tables: str, location: str | None
 
 
 def backfill_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every watched stock and month of 2019-2025, with landed payload counts and a data flag."""
     return history.backfill_manifest(
         inputs.watchlist(spark, tables), read_table(spark, tables, "history_payloads"),
         HISTORY_START, HISTORY_LAST_MONTH,
@@ -109,16 +111,20 @@ def _history_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def candle_trend_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Candle classes over the parsed daily history (one bar per stock and date)."""
     return candle_trend(_history_bars(spark, tables))
 
 
 def moving_averages_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Calendar-day moving averages over the parsed daily history closes."""
     return moving_averages(_history_bars(spark, tables))
 
 
 def quote_snapshots(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed snapshots of every landed live-quote poll (no watchlist, calendar or change filter)."""
     return quotes.quote_snapshots(inputs.quote_payloads(spark, tables))
 
 
 def quote_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation report: landed polls that yield no snapshot, with the reason."""
     return quotes.quote_rejects(inputs.quote_payloads(spark, tables))

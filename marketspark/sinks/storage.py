@@ -19,9 +19,17 @@ from marketspark.operators.bars import STOCK
 from marketspark.operators.indicators import with_moving_averages
 
 
-def append_table(df: DataFrame, location: str, fmt: str = "parquet") -> None:
-    """Append rows as they are (no duplicate check), like an INSERT."""
-    df.write.mode("append").format(fmt).save(location)
+def append_table(df: DataFrame, location: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append rows as they are (no duplicate check), like an INSERT.
+
+    For ``jdbc``, ``location`` is the connection URL and ``options`` must
+    name the ``dbtable``; rows are written in batches per partition.
+    """
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    if fmt == "jdbc":
+        writer.option("url", location).save()
+    else:
+        writer.save(location)
 
 
 def append_quotes(rows: DataFrame, location: str) -> None:

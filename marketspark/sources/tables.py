@@ -24,15 +24,20 @@ def read_table(
     name: str,
     schema: StructType | None = None,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan a stored table with its declared schema.
 
     Known landed tables get their schema from :mod:`marketspark.schemas`, so no
     file is sampled and codes keep leading zeros.  ``fmt`` may be any
     DataFrameReader format; parquet scans get filter and column pushdown.
+    For ``jdbc`` the ``location`` is the connection URL and ``name`` the
+    table; ``options`` carry the rest (driver, user, partitioning columns).
     """
     schema = schema or schemas.LANDED.get(name)
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt == "jdbc":
+        return reader.option("url", location).option("dbtable", name).load()
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(table_path(location, name))
