@@ -98,10 +98,6 @@ def cell_text(raw_html: Column) -> Column:
     return strip_unicode(decode_entities(F.regexp_replace(raw_html, _TAG, "")))
 
 
-def is_blank(text: Column) -> Column:
-    return text.isNull() | (F.length(strip_unicode(text)) == 0)
-
-
 # Numbers -----------------------------------------------------------------
 
 # Text accepted as a decimal number once commas are gone: optional sign,
@@ -127,10 +123,6 @@ def integer_text(text: Column) -> Column:
     return F.when(cleaned.rlike(_INTEGER), cleaned.try_cast("bigint"))
 
 
-def is_integer_text(text: Column) -> Column:
-    return F.coalesce(F.regexp_replace(text, ",", "").rlike(_INTEGER), F.lit(False))
-
-
 # Dates -------------------------------------------------------------------
 
 _ROC_DATE = r"^\s*([0-9]+)\s*/\s*([0-9]+)\s*/\s*([0-9]+)\s*$"

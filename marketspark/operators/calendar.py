@@ -152,8 +152,3 @@ def find_trading_days(
     ).select("anchor", (F.col("_pos") + 1).cast("int").alias("n"), "g")
     found = ranges.join(F.broadcast(numbered), "g")
     return found.select("anchor", "n", "date", F.col("day_of_stock").cast("int"))
-
-
-def civil_days(start: str, end: str, name: str = "anchor"):
-    """Column expression exploding every civil date of ``[start, end]``."""
-    return F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias(name)

@@ -7,7 +7,6 @@ leading zeros) and lets the scan prune columns without sampling files.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -85,11 +84,6 @@ QUOTES = _schema(
     ("change_signed", DoubleType()), ("last_price", DoubleType()), ("seq", LongType()),
 )
 
-PAGE_ROWS = _schema(
-    ("source", StringType()), ("page_id", LongType()), ("table_no", IntegerType()),
-    ("table_class", StringType()), ("row_no", IntegerType()), ("cells", ArrayType(StringType())),
-)
-
 LANDED = {
     "quote_payloads": QUOTE_PAYLOADS,
     "history_payloads": HISTORY_PAYLOADS,
