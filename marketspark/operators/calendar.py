@@ -1,8 +1,8 @@
 """Trading calendar: build it, count it, search it and filter by it.
 
 The calendar holds one row per civil day of each year with a holiday page
-(at most 366 rows per year), so it is small by construction and is broadcast
-wherever it meets bar or quote data.
+(at most 366 rows per year), so it is small by construction; where it meets
+bar or quote data it is broadcast after a row-count check.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.joins import small_side
 from marketspark.sources.pages import (
     LUNAR_NEW_YEAR_REOPENING,
     NEW_YEAR_OPENING,
@@ -37,7 +38,7 @@ def trading_calendar(schedule: DataFrame) -> DataFrame:
         ),
     )
     listed = schedule.select("date", F.col("name").alias("_name"), "is_last_session")
-    joined = days.join(F.broadcast(listed), "date", "left")
+    joined = days.join(small_side(listed), "date", "left")
     name = F.col("_name")
     is_open = (
         F.when(name.contains(NEW_YEAR_OPENING) | name.contains(LUNAR_NEW_YEAR_REOPENING), True)
@@ -72,13 +73,13 @@ def trading_day_count(calendar: DataFrame) -> DataFrame:
 
 def trading_day_filter(df: DataFrame, calendar: DataFrame, date_col: str = "date") -> DataFrame:
     """Rows of ``df`` dated on an open day; dates absent from the calendar count as closed."""
-    days = F.broadcast(open_days(calendar).select(F.col("date").alias("_open_date")))
+    days = small_side(open_days(calendar).select(F.col("date").alias("_open_date")))
     return df.join(days, df[date_col] == days["_open_date"], "left_semi")
 
 
 def closed_day_rows(df: DataFrame, calendar: DataFrame, date_col: str = "date") -> DataFrame:
     """Rows of ``df`` on closed days (``reason`` 'closed') or unknown days ('absent')."""
-    cal = F.broadcast(calendar.select(F.col("date").alias("_cal_date"), F.col("day_of_stock").alias("_dos")))
+    cal = small_side(calendar.select(F.col("date").alias("_cal_date"), F.col("day_of_stock").alias("_dos")))
     joined = df.join(cal, df[date_col] == cal["_cal_date"], "left")
     reason = F.when(F.col("_cal_date").isNull(), F.lit("absent")).when(F.col("_dos") == -1, F.lit("closed"))
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_cal_date", "_dos")
@@ -150,5 +151,5 @@ def find_trading_days(
         "anchor",
         F.posexplode(F.sequence(first.cast("int"), last.cast("int"), step)).alias("_pos", "g"),
     ).select("anchor", (F.col("_pos") + 1).cast("int").alias("n"), "g")
-    found = ranges.join(F.broadcast(numbered), "g")
+    found = ranges.join(small_side(numbered), "g")
     return found.select("anchor", "n", "date", F.col("day_of_stock").cast("int"))

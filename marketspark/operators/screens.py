@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.joins import small_side
 from marketspark.operators.bars import STOCK, by_stock_date, distinct_bars, year_range
 from marketspark.operators.calendar import find_trading_days, is_open_day
 from marketspark.operators.indicators import (
@@ -249,7 +250,7 @@ def kd_cross_volume(
         .where(F.col("date").between(F.to_date(F.lit(start)), e) & F.col("result").isNotNull())
         .select(STOCK, "date", "result", "volume_rank")
     )
-    cal = F.broadcast(calendar.select("date", is_open_day(F.col("day_of_stock")).alias("_open")))
+    cal = small_side(calendar.select("date", is_open_day(F.col("day_of_stock")).alias("_open")))
     joined = signals.join(cal, "date", "left")
     cls = volume_class_expr(F.col("volume_rank"), n, F.col("_open"), *_threshold_values(thresholds, n))
     return joined.select(STOCK, "date", "result", cls.alias("volume_class"))

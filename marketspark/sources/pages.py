@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.joins import small_side
 from marketspark.functions.text import cell_text, month_day_date, strip_unicode
 
 _TABLE = r"(?is)<table\b[^>]*>.*?(?:</table\s*>|$)"
@@ -211,10 +212,11 @@ def security_master(section: DataFrame, holdings: DataFrame) -> DataFrame:
     """Securities from listing sections, flagged when among the fund's top holdings.
 
     ``holdings`` is the :func:`top_holdings` output: at most ten codes per
-    holdings page, so it is broadcast.  Repeated codes across pages stay.
+    holdings page, so it is broadcast (after a row-count check).  Repeated
+    codes across pages stay.
     """
     split = _split_code_name(section).where((F.size("cells") >= 5) & (F.size("_tokens") >= 2))
-    top = F.broadcast(holdings.select(F.col("stock_code").alias("_top")).distinct())
+    top = small_side(holdings.select(F.col("stock_code").alias("_top")).distinct())
     securities = split.select(
         F.get(F.col("_tokens"), 0).alias("stock_code"),
         F.get(F.col("_tokens"), 1).alias("name"),
