@@ -16,6 +16,7 @@ from marketspark.schemas import BARS, MA_COLUMNS
 
 
 def _bars(spark, rows):
+    # Bars made up for the test: the given columns, the rest null.
     cols = [f.name for f in BARS.fields]
     full = [tuple(r.get(c) for c in cols) for r in rows]
     return spark.createDataFrame(full, BARS)
