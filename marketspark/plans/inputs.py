@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.bars import distinct_bars
 from marketspark.operators.calendar import trading_calendar
-from marketspark.sources.history import distinct_payloads
 from marketspark.sources.pages import holiday_schedule, listing_section, security_master, top_holdings
 from marketspark.sources.tables import read_bars, read_table, table_path
 
@@ -62,12 +61,18 @@ def securities(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def history_payloads(spark: SparkSession, tables: str) -> DataFrame:
-    return distinct_payloads(read_table(spark, tables, "history_payloads"))
+    """Landed history payloads as stored, landed copies (same ``seq``) included.
+
+    Copies are identical rows, so they are not removed here with a shuffle of
+    the raw bodies: change detection drops a copy as unchanged, the bar merge
+    keeps one row per key anyway, and reject lists drop copies after parsing.
+    """
+    return read_table(spark, tables, "history_payloads")
 
 
 def quote_payloads(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed polls with copies (same ``seq``) counted once; hashed on the unique ``seq``."""
-    return read_table(spark, tables, "quote_payloads").dropDuplicates(["seq"])
+    """Landed polls as stored, landed copies (same ``seq``) included (see :func:`history_payloads`)."""
+    return read_table(spark, tables, "quote_payloads")
 
 
 def watchlist(spark: SparkSession, tables: str) -> DataFrame:

@@ -121,10 +121,14 @@ def moving_averages_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quote_snapshots(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed snapshots of every landed live-quote poll (no watchlist, calendar or change filter)."""
-    return quotes.quote_snapshots(inputs.quote_payloads(spark, tables))
+    """Typed snapshots of every landed live-quote poll (no watchlist, calendar or change filter).
+
+    Landed copies (same ``seq``) are dropped after parsing, shuffling the
+    typed rows rather than the raw bodies.
+    """
+    return quotes.quote_snapshots(inputs.quote_payloads(spark, tables)).dropDuplicates(["seq"])
 
 
 def quote_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Validation report: landed polls that yield no snapshot, with the reason."""
-    return quotes.quote_rejects(inputs.quote_payloads(spark, tables))
+    """Validation report: landed polls that yield no snapshot, with the reason (copies once)."""
+    return quotes.quote_rejects(inputs.quote_payloads(spark, tables)).dropDuplicates(["seq"])

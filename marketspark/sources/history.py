@@ -4,8 +4,8 @@ A history payload is the exchange's JSON for one stock and month:
 ``{"stat", "date", "title", "data": [[9 cells], ...]}`` with cells ROC date,
 shares, turnover, open, high, low, close, change and trade count, numbers as
 text with thousands commas.  Each landed row is parsed on its own, so the
-work is narrow; landed copies (same ``seq``) are dropped with a shuffle on
-``seq``, which spreads evenly whatever the mix of stocks.
+work is narrow.  Landed copies (same ``seq``) are identical rows; each
+consumer drops them after parsing, where rows are small.
 """
 
 from __future__ import annotations
@@ -24,11 +24,6 @@ HISTORY_ROW_COLUMNS = (
 )
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Landed rows with copies (same ``seq``) counted once (hashed on the unique ``seq``)."""
-    return payloads.dropDuplicates(["seq"])
-
-
 def cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
@@ -74,8 +69,13 @@ def history_elements(payloads: DataFrame) -> DataFrame:
 
 
 def rejects_of(elements: DataFrame) -> DataFrame:
-    """The failing rows of :func:`history_elements`: ``seq, stock_code, month, position, reason``."""
-    return elements.where(F.col("reason").isNotNull()).select("seq", "stock_code", "month", "position", "reason")
+    """The failing rows of :func:`history_elements`: ``seq, stock_code, month, position, reason``.
+
+    Landed copies of a payload (same ``seq``) give the same rejects; they
+    are counted once.
+    """
+    failed = elements.where(F.col("reason").isNotNull())
+    return failed.select("seq", "stock_code", "month", "position", "reason").dropDuplicates(["seq", "position"])
 
 
 def candidates_of(elements: DataFrame) -> DataFrame:
