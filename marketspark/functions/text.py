@@ -112,7 +112,7 @@ def safe_number(text: Column) -> Column:
     A negative change such as ``-1.50`` therefore reads as 1.5 and ``--`` as 0.0;
     this is the stored behaviour, the signed value is derived separately.
     """
-    cleaned = F.translate(F.regexp_replace(text, ",", ""), "-", "0")
+    cleaned = F.translate(text, "-,", "0")
     parsed = F.when(cleaned.rlike(_DECIMAL), F.trim(cleaned).try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.bars import distinct_bars
 from marketspark.operators.calendar import trading_calendar
 from marketspark.sources.pages import holiday_schedule, listing_section, security_master, top_holdings
-from marketspark.sources.tables import read_bars, read_table, table_path
+from marketspark.sources.tables import read_bars, read_table, spread, table_path
 
 
 def bars(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,12 +67,12 @@ def history_payloads(spark: SparkSession, tables: str) -> DataFrame:
     the raw bodies: change detection drops a copy as unchanged, the bar merge
     keeps one row per key anyway, and reject lists drop copies after parsing.
     """
-    return read_table(spark, tables, "history_payloads")
+    return spread(read_table(spark, tables, "history_payloads"))
 
 
 def quote_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Landed polls as stored, landed copies (same ``seq``) included (see :func:`history_payloads`)."""
-    return read_table(spark, tables, "quote_payloads")
+    return spread(read_table(spark, tables, "quote_payloads"))
 
 
 def watchlist(spark: SparkSession, tables: str) -> DataFrame:
