@@ -1,7 +1,9 @@
-"""Properties of change detection: any arrival-order slicing gives the same records."""
+"""Properties: slicing, input order and partitioning do not change results."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,3 +32,28 @@ def test_slicing_does_not_change_the_result(spark, rows, width):
     sliced = sorted(r.seq for r in drop_unchanged(df, ["a", "b"], ["seq"], bucket=(df.seq / width).cast("long")).collect())
     quantiles = sorted(r.seq for r in drop_unchanged(df, ["a", "b"], ["seq"], bucket=order_slices(df, "seq", 4)).collect())
     assert plain == sliced == quantiles == _expected(rows)
+
+
+def test_indicators_ignore_input_order_and_partitioning(spark, small_tables):
+    from compare import assert_same_rows, rows_of
+    from marketspark.operators import indicators as ind
+    from marketspark.operators.bars import distinct_bars
+    from marketspark.plans import inputs
+
+    raw = inputs.raw_bars(spark, small_tables)
+    shuffled = raw.repartition(7).orderBy("volume")
+    for op in (ind.candle_trend, ind.moving_averages):
+        assert_same_rows(rows_of(op(distinct_bars(raw))), rows_of(op(distinct_bars(shuffled))))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.dates(min_value=dt.date(2019, 1, 1), max_value=dt.date(2025, 12, 31)))
+def test_candle_on_a_date_equals_filtered_classes(spark, small_tables, day):
+    from compare import assert_same_rows, rows_of
+    from marketspark.operators import indicators as ind
+    from marketspark.plans import inputs
+
+    bars = inputs.bars(spark, small_tables)
+    on_day = rows_of(ind.candle_trend_on(bars, day.isoformat()))
+    filtered = rows_of(ind.candle_trend(bars).where(f"date = DATE'{day.isoformat()}'"))
+    assert_same_rows(on_day, filtered)
