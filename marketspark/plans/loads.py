@@ -97,6 +97,28 @@ def backfill_manifest(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+# Reference SQL for backfill_manifest, over the landed tables registered as views.
+BACKFILL_MANIFEST_SQL = """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(m)
+),
+stocks AS (SELECT DISTINCT stock_code FROM watchlist),
+landed AS (
+  SELECT stock_code, month, count(DISTINCT seq) AS payloads,
+         bool_or(CASE WHEN json_valid(body)
+                      THEN coalesce(json_array_length(json_extract(body, '$.data')), 0) > 0
+                      ELSE false END) AS has_data
+  FROM history_payloads
+  GROUP BY stock_code, month
+)
+SELECT s.stock_code, m.month, CAST(coalesce(l.payloads, 0) AS BIGINT) AS payloads,
+       coalesce(l.has_data, false) AS has_data
+FROM stocks s CROSS JOIN months m
+LEFT JOIN landed l ON l.stock_code = s.stock_code AND l.month = m.month
+"""
+
+
 def moving_average_refresh(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Recompute the averages of every stock of the bar table into a new snapshot."""
     base = location or run_dir(spark, "bars")

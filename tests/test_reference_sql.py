@@ -1,4 +1,4 @@
-"""The bar-table jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import assert_same_rows, rows_of
-from marketspark.plans import analytics
+from marketspark.plans import analytics, loads
 
 CASES = {
     "bars_in_range": analytics.BARS_IN_RANGE_SQL,
@@ -26,12 +26,19 @@ CASES = {
 }
 
 
+VIEWS = ("ta_bars", "history_payloads", "watchlist")
+JOBS = {name: getattr(analytics, name) for name in CASES}
+CASES["backfill_manifest"] = loads.BACKFILL_MANIFEST_SQL
+JOBS["backfill_manifest"] = loads.backfill_manifest
+
+
 @pytest.mark.parametrize("job", sorted(CASES))
 def test_job_matches_reference_sql(spark, tables, job):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW ta_bars AS SELECT * FROM read_parquet('{tables}/ta_bars.parquet')")
+    for view in VIEWS:
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{tables}/{view}.parquet')")
     expected = con.execute(CASES[job]).fetchall()
     columns = [d[0] for d in con.description]
-    got = getattr(analytics, job)(spark, tables)
+    got = JOBS[job](spark, tables)
     assert got.columns == columns
     assert_same_rows(rows_of(got), expected)
