@@ -119,6 +119,27 @@ LEFT JOIN landed l ON l.stock_code = s.stock_code AND l.month = m.month
 """
 
 
+# Reference SQL for quote_rejects, over the landed tables registered as views.
+QUOTE_REJECTS_SQL = r"""
+WITH p AS (SELECT DISTINCT seq, stock_code, fetched_at, body FROM quote_payloads),
+j AS (
+  SELECT seq, stock_code, fetched_at, json_valid(body) AS ok,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.msgArray[0]') END AS q
+  FROM p
+),
+r AS (
+  SELECT seq, stock_code, fetched_at,
+    CASE WHEN NOT ok THEN 'bad_json'
+         WHEN q IS NULL OR json_type(q) <> 'OBJECT' THEN 'empty'
+         WHEN NOT regexp_full_match(replace(coalesce(json_extract_string(q, '$.tv'), '0'), '-', '0'),
+                                    '\s*[+-]?[0-9]+\s*') THEN 'bad_volume'
+    END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 def moving_average_refresh(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Recompute the averages of every stock of the bar table into a new snapshot."""
     base = location or run_dir(spark, "bars")

@@ -26,10 +26,12 @@ CASES = {
 }
 
 
-VIEWS = ("ta_bars", "history_payloads", "watchlist")
+VIEWS = ("ta_bars", "history_payloads", "watchlist", "quote_payloads")
 JOBS = {name: getattr(analytics, name) for name in CASES}
 CASES["backfill_manifest"] = loads.BACKFILL_MANIFEST_SQL
 JOBS["backfill_manifest"] = loads.backfill_manifest
+CASES["quote_rejects"] = loads.QUOTE_REJECTS_SQL
+JOBS["quote_rejects"] = loads.quote_rejects
 
 
 @pytest.mark.parametrize("job", sorted(CASES))
