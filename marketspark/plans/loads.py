@@ -140,6 +140,43 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+def _sql_field(key: str, default: str = "0") -> str:
+    return f"coalesce(json_extract_string(q, '$.{key}'), '{default}')"
+
+
+def _sql_safe_number(key: str) -> str:
+    cleaned = f"replace(replace({_sql_field(key)}, ',', ''), '-', '0')"
+    pattern = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+    return (f"coalesce(CASE WHEN regexp_full_match({cleaned}, {pattern}) "
+            f"THEN TRY_CAST(trim({cleaned}) AS DOUBLE) END, 0.0)")
+
+
+# Reference SQL for quote_snapshots: the polls that are not rejects, typed.
+QUOTE_SNAPSHOTS_SQL = f"""
+WITH p AS (SELECT DISTINCT seq, stock_code, fetched_at, body FROM quote_payloads),
+j AS (
+  SELECT seq, stock_code, fetched_at, CASE WHEN json_valid(body) THEN json_extract(body, '$.msgArray[0]') END AS q
+  FROM p
+),
+ok AS (
+  SELECT * FROM j
+  WHERE q IS NOT NULL AND json_type(q) = 'OBJECT'
+    AND regexp_full_match(replace({_sql_field("tv")}, '-', '0'), '\\s*[+-]?[0-9]+\\s*')
+)
+SELECT seq, stock_code, fetched_at, CAST(fetched_at AS DATE) AS date,
+       {_sql_field("t", "00:00:00")} AS time,
+       CAST(trim(replace({_sql_field("tv")}, '-', '0')) AS BIGINT) AS volume,
+       0.0::DOUBLE AS turnover,
+       {_sql_safe_number("o")} AS open, {_sql_safe_number("h")} AS high, {_sql_safe_number("l")} AS low,
+       {_sql_safe_number("y")} AS close,
+       CASE WHEN {_sql_safe_number("z")} <> 0 THEN {_sql_safe_number("z")} - {_sql_safe_number("y")} ELSE 0.0 END
+         AS change,
+       CAST(trunc({_sql_safe_number("v")}) AS BIGINT) AS trade_count,
+       {_sql_safe_number("z")} AS last_price
+FROM ok
+"""
+
+
 def moving_average_refresh(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Recompute the averages of every stock of the bar table into a new snapshot."""
     base = location or run_dir(spark, "bars")

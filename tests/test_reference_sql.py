@@ -32,6 +32,8 @@ CASES["backfill_manifest"] = loads.BACKFILL_MANIFEST_SQL
 JOBS["backfill_manifest"] = loads.backfill_manifest
 CASES["quote_rejects"] = loads.QUOTE_REJECTS_SQL
 JOBS["quote_rejects"] = loads.quote_rejects
+CASES["quote_snapshots"] = loads.QUOTE_SNAPSHOTS_SQL
+JOBS["quote_snapshots"] = loads.quote_snapshots
 
 
 @pytest.mark.parametrize("job", sorted(CASES))
