@@ -177,6 +177,92 @@ FROM ok
 """
 
 
+# Parsed history elements with the first failed check, as SQL common table expressions.
+_HISTORY_ELEMENTS_CTES = r"""
+WITH p AS (SELECT DISTINCT seq, stock_code, month, body FROM history_payloads),
+j AS (
+  SELECT seq, stock_code, month, json_valid(body) AS ok,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.data') END AS data
+  FROM p
+),
+el AS (
+  SELECT seq, stock_code, month, CAST(i AS INTEGER) AS position, json_extract(data, '$[' || i || ']') AS e
+  FROM j, range(0, CAST(CASE WHEN ok AND json_type(data) = 'ARRAY' THEN json_array_length(data) ELSE 0 END AS BIGINT)) t(i)
+),
+cells AS (
+  SELECT *, json_extract_string(e, '$[0]') AS c0,
+         replace(json_extract_string(e, '$[1]'), ',', '') AS c1,
+         replace(json_extract_string(e, '$[8]'), ',', '') AS c8,
+         regexp_extract(json_extract_string(e, '$[0]'), '^\s*([0-9]+)\s*/\s*([0-9]+)\s*/\s*([0-9]+)\s*$', ['y', 'm', 'd']) AS ymd
+  FROM el
+),
+checked AS (
+  SELECT seq, stock_code, month, position,
+    CASE WHEN json_type(e) <> 'ARRAY' OR json_array_length(e) <> 9 THEN 'cell_count'
+         WHEN c0 IS NULL OR ymd.y = ''
+           OR try_strptime(printf('%04d-%02d-%02d', TRY_CAST(ymd.y AS BIGINT) + 1911, TRY_CAST(ymd.m AS BIGINT),
+                                  TRY_CAST(ymd.d AS BIGINT)), '%Y-%m-%d') IS NULL THEN 'bad_date'
+         WHEN c1 IS NULL OR c8 IS NULL OR NOT regexp_full_match(c1, '[+-]?[0-9]+')
+           OR NOT regexp_full_match(c8, '[+-]?[0-9]+') THEN 'bad_integer'
+    END AS reason
+  FROM cells
+)
+"""
+
+# Reference SQL for history_rejects.
+HISTORY_REJECTS_SQL = _HISTORY_ELEMENTS_CTES + """
+SELECT seq, stock_code, month, NULL::INTEGER AS position, 'bad_json' AS reason FROM j WHERE NOT ok
+UNION ALL
+SELECT seq, stock_code, month, position, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+
+def _sql_cell_number(i: int) -> str:
+    cleaned = f"replace(replace(coalesce(json_extract_string(e, '$[{i}]'), ''), ',', ''), '-', '0')"
+    pattern = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+    return (f"coalesce(CASE WHEN regexp_full_match({cleaned}, {pattern}) "
+            f"THEN TRY_CAST(trim({cleaned}) AS DOUBLE) END, 0.0)")
+
+
+# Typed daily rows of the elements that pass every check.
+_HISTORY_CANDIDATES_CTES = _HISTORY_ELEMENTS_CTES + f""",
+candidates AS (
+  SELECT c.stock_code,
+         CAST(try_strptime(printf('%04d-%02d-%02d', TRY_CAST(ymd.y AS BIGINT) + 1911, TRY_CAST(ymd.m AS BIGINT),
+                                  TRY_CAST(ymd.d AS BIGINT)), '%Y-%m-%d') AS DATE) AS date,
+         '00:00:00' AS time,
+         CAST(c1 AS BIGINT) AS volume,
+         {_sql_cell_number(2)} AS turnover,
+         {_sql_cell_number(3)} AS open,
+         {_sql_cell_number(4)} AS high,
+         {_sql_cell_number(5)} AS low,
+         {_sql_cell_number(6)} AS close,
+         {_sql_cell_number(7)} AS change,
+         CAST(c8 AS BIGINT) AS trade_count,
+         CASE WHEN starts_with(json_extract_string(e, '$[7]'), '-') THEN -{_sql_cell_number(7)}
+              ELSE {_sql_cell_number(7)} END AS change_signed,
+         c.seq, c.position
+  FROM cells c JOIN checked k USING (seq, position)
+  WHERE k.reason IS NULL
+)"""
+
+# Reference SQL for daily_history_upsert: the latest payload's row per stock and date.
+DAILY_HISTORY_UPSERT_SQL = _HISTORY_CANDIDATES_CTES + """
+SELECT stock_code, date, volume, turnover, open, high, low, close, change, change_signed, trade_count, seq
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY stock_code, date ORDER BY seq DESC, position DESC) = 1
+"""
+
+# Reference SQL for daily_history_load: rows whose stored values differ from the stock's previous row.
+DAILY_HISTORY_LOAD_SQL = _HISTORY_CANDIDATES_CTES + """
+SELECT stock_code, date, time, volume, turnover, open, high, low, close, change, trade_count, change_signed, seq
+FROM candidates
+QUALIFY (stock_code, date, time, volume, turnover, open, high, low, close, change, trade_count)
+        IS DISTINCT FROM lag((stock_code, date, time, volume, turnover, open, high, low, close, change, trade_count))
+                         OVER (PARTITION BY stock_code ORDER BY seq, position)
+"""
+
+
 def moving_average_refresh(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Recompute the averages of every stock of the bar table into a new snapshot."""
     base = location or run_dir(spark, "bars")
