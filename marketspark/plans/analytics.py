@@ -259,9 +259,9 @@ ranked AS (
 SELECT * FROM ranked WHERE rank <= 5
 """
 
-# Candle classes written with correlated lookups of the previous bar.
-CANDLE_TREND_SQL = f"""
-WITH {_DISTINCT_BARS},
+# Candle classes written with correlated lookups of the previous bar, over a
+# CTE named ``bars`` (stock_code, date, open, high, low, close).
+CANDLE_CLASS_SQL_BODY = """
 paired AS (
   SELECT b.stock_code, b.date, b.open, b.high, b.low, b.close,
          p.open AS po, p.high AS ph, p.low AS pl, p.close AS pc
@@ -283,6 +283,8 @@ SELECT stock_code, date,
 FROM paired
 """
 
+CANDLE_TREND_SQL = f"WITH {_DISTINCT_BARS},{CANDLE_CLASS_SQL_BODY}"
+
 CANDLE_TREND_ON_SQL = f"""
 SELECT stock_code, date, up_down FROM ({CANDLE_TREND_SQL}) WHERE date = DATE '2024-06-04'
 """
@@ -291,16 +293,16 @@ CANDLE_CLASS_COUNTS_SQL = f"""
 SELECT stock_code, up_down, count(*) AS bars FROM ({CANDLE_TREND_SQL}) GROUP BY stock_code, up_down
 """
 
-# Moving averages as correlated averages over calendar-day ranges.
-MOVING_AVERAGES_SQL = f"""
-WITH {_DISTINCT_BARS}
-SELECT b.stock_code, b.date,
-""" + ",\n".join(
+# Moving averages as correlated averages over calendar-day ranges, over a CTE
+# named ``bars`` (stock_code, date, close).
+MOVING_AVERAGES_SQL_BODY = "SELECT b.stock_code, b.date,\n" + ",\n".join(
     f"""  (SELECT CAST(avg(round(x.close, 2)) AS DOUBLE) FROM bars x WHERE x.stock_code = b.stock_code
      AND x.date > b.date - INTERVAL {n} DAY AND x.date <= b.date) AS ma{n}"""
     for n in (5, 10, 20, 60, 120, 240)
 ) + "\nFROM bars b\n"
 
+MOVING_AVERAGES_SQL = f"WITH {_DISTINCT_BARS}\n{MOVING_AVERAGES_SQL_BODY}"
+
 KD_CROSS_SQL = f"""
 WITH {_DISTINCT_BARS},
 lagged AS (

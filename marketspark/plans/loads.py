@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketspark import schemas
 from marketspark.operators.changes import drop_unchanged, order_slices
 from marketspark.operators.indicators import candle_trend, moving_averages
-from marketspark.plans import inputs
+from marketspark.plans import analytics, inputs
 from marketspark.session import run_dir, shared_dir
 from marketspark.sinks import storage
 from marketspark.sources import history, pages, quotes
@@ -263,6 +263,17 @@ QUALIFY (stock_code, date, time, volume, turnover, open, high, low, close, chang
 """
 
 
+_HISTORY_BARS_CTES = _HISTORY_CANDIDATES_CTES + """,
+bars AS (
+  SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY stock_code, date ORDER BY seq DESC, position DESC) = 1
+)"""
+
+# Reference SQL for the indicators over the parsed daily history.
+CANDLE_TREND_HISTORY_SQL = _HISTORY_BARS_CTES + "," + analytics.CANDLE_CLASS_SQL_BODY
+MOVING_AVERAGES_HISTORY_SQL = _HISTORY_BARS_CTES + "\n" + analytics.MOVING_AVERAGES_SQL_BODY
+
+
 def moving_average_refresh(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Recompute the averages of every stock of the bar table into a new snapshot."""
     base = location or run_dir(spark, "bars")
