@@ -274,6 +274,17 @@ CANDLE_TREND_HISTORY_SQL = _HISTORY_BARS_CTES + "," + analytics.CANDLE_CLASS_SQL
 MOVING_AVERAGES_HISTORY_SQL = _HISTORY_BARS_CTES + "\n" + analytics.MOVING_AVERAGES_SQL_BODY
 
 
+# Reference SQL for moving_average_refresh with every stock chosen: each stored
+# row (repeats kept) with its averages recomputed over the distinct bars.
+MOVING_AVERAGE_REFRESH_SQL = (
+    "WITH bars AS (SELECT DISTINCT * FROM ta_bars),\nfresh AS (\n"
+    + analytics.MOVING_AVERAGES_SQL_BODY
+    + ")\nSELECT t.stock_code, t.date, t.open, t.high, t.low, t.close, t.volume, t.k_value, t.d_value,\n"
+    + "       f.ma5, f.ma10, f.ma20, f.ma60, f.ma120, f.ma240\n"
+    + "FROM ta_bars t JOIN fresh f ON f.stock_code = t.stock_code AND f.date = t.date\n"
+)
+
+
 def moving_average_refresh(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
     """Recompute the averages of every stock of the bar table into a new snapshot."""
     base = location or run_dir(spark, "bars")

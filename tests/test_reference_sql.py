@@ -35,7 +35,7 @@ JOBS["quote_rejects"] = loads.quote_rejects
 CASES["quote_snapshots"] = loads.QUOTE_SNAPSHOTS_SQL
 JOBS["quote_snapshots"] = loads.quote_snapshots
 for _name in ("history_rejects", "daily_history_upsert", "daily_history_load", "candle_trend_history",
-              "moving_averages_history"):
+              "moving_averages_history", "moving_average_refresh"):
     CASES[_name] = getattr(loads, _name.upper() + "_SQL")
     JOBS[_name] = getattr(loads, _name)
 
