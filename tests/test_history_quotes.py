@@ -153,3 +153,37 @@ def test_avg_price_quotes(spark, small_tables):
             s[1] += 1
     expected = [(k, v[0] / v[1] if v[1] else None) for k, v in sums.items()]
     assert_same_rows(rows_of(streams.avg_price_quotes(spark, small_tables)), expected)
+
+
+def test_sliced_live_ingest_equals_stream(spark, tables):
+    expected = brute.live_ingest(tables)
+    cols = list(streams.LIVE_COLUMNS)
+    assert_same_rows(rows_of(streams.live_quote_ingest_sliced(spark, tables), cols),
+                     [tuple(r[c] for c in cols) for r in expected])
+
+
+def test_sliced_live_ingest_carries_state_across_batches(spark, tmp_path):
+    # Polls made up for the test, landed as two files: A, A, B, then B (a copy), A.
+    def poll(seq, z):
+        body = '{"msgArray":[{"z":"%s","y":"10.0","tv":"1","v":"5","o":"10","h":"11","l":"9","t":"09:00:00"}]}' % z
+        ts = dt.datetime(2025, 12, 1, 9, 0, 0) + dt.timedelta(seconds=seq)
+        return (seq, "1101", ts, ts, body)
+
+    schema = "seq long, stock_code string, fetched_at timestamp_ntz, landed_at timestamp_ntz, body string"
+    landing = tmp_path / "landing"
+    spark.createDataFrame([poll(1, "10"), poll(2, "10"), poll(3, "11")], schema).coalesce(1).write.parquet(
+        str(landing / "f1"))
+    watch = spark.createDataFrame([("1101",)], "stock_code string")
+    cal = spark.createDataFrame([(dt.date(2025, 12, 1), 1, "")], "date date, day_of_stock int, other string")
+    out, state, ckpt = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+
+    def run():
+        live.start_sliced_live_ingest(spark, str(landing / "*"), watch, cal, out, state, ckpt, slices=2) \
+            .awaitTermination()
+
+    run()
+    spark.createDataFrame([poll(3, "11"), poll(4, "11"), poll(5, "10")], schema).coalesce(1).write.parquet(
+        str(landing / "f2"))
+    run()
+    got = [r.seq for r in spark.read.parquet(out).orderBy("seq").collect()]
+    assert got == [1, 3, 5]
