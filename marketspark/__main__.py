@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files marketspark.zip -m marketspark JOB TABLES OUTPUT
-    python -m marketspark JOB TABLES OUTPUT          (local session)
+    python -m marketspark JOB TABLES OUTPUT
+    spark-submit --py-files marketspark.zip marketspark/__main__.py JOB TABLES OUTPUT
 
 ``JOB`` is a job function of :mod:`marketspark.plans.analytics`,
 :mod:`marketspark.plans.loads` or :mod:`marketspark.plans.streams`;
