@@ -178,8 +178,10 @@ def test_sliced_live_ingest_carries_state_across_batches(spark, tmp_path):
     out, state, ckpt = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ckpt")
 
     def run():
-        live.start_sliced_live_ingest(spark, str(landing / "*"), watch, cal, out, state, ckpt, slices=2) \
-            .awaitTermination()
+        for query in live.start_sliced_live_ingest(
+            spark, str(landing / "*"), watch, cal, out, state, str(tmp_path / "rejects"), ckpt, slices=2
+        ):
+            query.awaitTermination()
 
     run()
     spark.createDataFrame([poll(3, "11"), poll(4, "11"), poll(5, "10")], schema).coalesce(1).write.parquet(
