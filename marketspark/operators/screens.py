@@ -189,8 +189,7 @@ def volume_class(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame, n:
     99 on a closed or unknown day.
     """
     d = F.to_date(F.lit(date))
-    all_bars = distinct_bars(bars)
-    stocks = all_bars.select(STOCK).distinct()
+    stocks = bars.select(STOCK).distinct()
     latest_first = Window.partitionBy(STOCK).orderBy(F.col("date").desc())
     by_volume = Window.partitionBy(STOCK).orderBy(F.col("volume").desc(), F.col("date").desc())
     day_rank = (
@@ -222,7 +221,7 @@ def volume_class_all_days(
         .where(F.col("date") >= F.to_date(F.lit(start)))
         .select(STOCK, "date", "volume_rank")
     )
-    grid = distinct_bars(bars).select(STOCK).distinct().select(STOCK, F.explode(days).alias("date"))
+    grid = bars.select(STOCK).distinct().select(STOCK, F.explode(days).alias("date"))
     ranked = grid.join(ranks, [STOCK, "date"], "left")
     cls = volume_class_expr(F.col("volume_rank"), n, F.lit(True), *_threshold_values(thresholds, n))
     return ranked.select(STOCK, "date", F.col("volume_rank").cast("int"), cls.alias("volume_class"))
