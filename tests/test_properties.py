@@ -57,3 +57,27 @@ def test_candle_on_a_date_equals_filtered_classes(spark, small_tables, day):
     on_day = rows_of(ind.candle_trend_on(bars, day.isoformat()))
     filtered = rows_of(ind.candle_trend(bars).where(f"date = DATE'{day.isoformat()}'"))
     assert_same_rows(on_day, filtered)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789,.-+ eX/", max_size=12), min_size=1, max_size=60))
+def test_number_and_date_parsing_match_python(spark, texts):
+    # Cell texts made up for the test from the characters that occur in exchange numbers and dates.
+    import brute
+    from pyspark.sql import functions as F
+
+    from marketspark.functions.text import integer_text, roc_date, safe_number
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", safe_number(F.col("t")).alias("n"), integer_text(F.col("t")).alias("k"),
+                    roc_date(F.col("t")).alias("d")).orderBy("i").collect()
+    def python_number(text):
+        try:
+            return float(text.replace(",", "").replace("-", "0"))
+        except ValueError:
+            return 0.0
+
+    for row, text in zip(got, texts):
+        assert row.n == python_number(text) == brute.safe_number(text), text
+        assert row.k == brute.int_text(text), text
+        assert row.d == brute.roc_date(text), text
