@@ -54,7 +54,10 @@ def spread(df: DataFrame) -> DataFrame:
     (no shuffle).  A small landed file stored as a single row group would
     otherwise be parsed by one task while the other cores idle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if scanned < cores else df
