@@ -81,3 +81,32 @@ def test_number_and_date_parsing_match_python(spark, texts):
         assert row.n == python_number(text) == brute.safe_number(text), text
         assert row.k == brute.int_text(text), text
         assert row.d == brute.roc_date(text), text
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.booleans(), min_size=1, max_size=40),
+    st.lists(st.integers(-5, 45), min_size=1, max_size=6),
+    st.integers(0, 4),
+    st.booleans(),
+    st.sampled_from(["forward", "backward"]),
+)
+def test_trading_day_search_on_any_calendar(spark, opens, offsets, days, include, direction):
+    # A calendar made up for the test: consecutive days from 2024-01-01, open or closed at random;
+    # anchors may fall before, inside or after it.
+    import brute
+
+    from compare import assert_same_rows, rows_of
+    from marketspark.operators.calendar import find_trading_days
+
+    start = dt.date(2024, 1, 1)
+    cal = {}
+    n = 0
+    for i, is_open in enumerate(opens):
+        n += is_open
+        cal[start + dt.timedelta(days=i)] = (n if is_open else -1, "")
+    cal_df = spark.createDataFrame([(d, dos, o) for d, (dos, o) in cal.items()], "date date, day_of_stock int, other string")
+    anchors = sorted({start + dt.timedelta(days=k) for k in offsets})
+    anchor_df = spark.createDataFrame([(a,) for a in anchors], "anchor date")
+    got = rows_of(find_trading_days(cal_df, anchor_df, days, include, direction), ["anchor", "n", "date", "day_of_stock"])
+    assert_same_rows(got, brute.find_trading_days(cal, anchors, days, include, direction))
