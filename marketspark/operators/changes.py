@@ -24,12 +24,14 @@ def drop_unchanged(
 ) -> DataFrame:
     """Rows of ``df`` whose ``value_cols`` differ (null-safe) from the previous row of their key.
 
-    ``order_cols`` give the arrival order and must be unique per key.
+    ``order_cols`` give the arrival order; they must be unique per key,
+    except between identical rows (landed copies), which then drop out as
+    unchanged.
 
     Without ``bucket`` each key's rows are ordered in one window partition.
     A key may be hot (one stock can hold a large share of all polls), so
     ``bucket`` splits each key's rows into ordered slices: an expression that
-    never decreases along ``order_cols`` (for example the landing hour).
+    never decreases along ``order_cols`` (see :func:`order_slices`).
     Each (key, slice) is compared inside its own partition; the first row of
     a slice is compared with the last row of the key's previous non-empty
     slice, looked up in a small per-slice summary.  Results are identical.
@@ -47,8 +49,10 @@ def drop_unchanged(
         "_is_last", F.lead(F.lit(True)).over(in_slice).isNull()
     )
 
-    # The last record of each slice comes from the same windowed pass (the
-    # exchange is reused), then moves one slice forward along each key.
+    # The last record of each slice comes from the same windowed rows, then
+    # moves one slice forward along each key.  Both branches read ``df``, so
+    # callers materialise an expensive input first (the jobs checkpoint the
+    # parsed rows).
     summary = with_prev.where("_is_last").select(key, "_slice", F.col("_record").alias("_last"))
     across = Window.partitionBy(key).orderBy("_slice")
     boundary = summary.select(key, "_slice", F.lag("_last").over(across).alias("_prev_slice_last"))
