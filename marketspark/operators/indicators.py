@@ -55,12 +55,17 @@ def with_candle_class(bars: DataFrame, name: str = "up_down") -> DataFrame:
     return bars.withColumn(name, cls.cast("int"))
 
 
-def candle_trend(bars: DataFrame) -> DataFrame:
-    """Candle class of every bar: ``stock_code, date, up_down``."""
-    return with_candle_class(bars).select(STOCK, "date", "up_down")
+def _one_stock(bars: DataFrame, stock_code: str | None) -> DataFrame:
+    """``bars`` of one stock when a code is given (the filter reaches the scan)."""
+    return bars if stock_code is None else bars.where(F.col(STOCK) == stock_code)
 
 
-def candle_trend_on(bars: DataFrame, date: str) -> DataFrame:
+def candle_trend(bars: DataFrame, stock_code: str | None = None) -> DataFrame:
+    """Candle class of every bar: ``stock_code, date, up_down``; optionally of one stock."""
+    return with_candle_class(_one_stock(bars, stock_code)).select(STOCK, "date", "up_down")
+
+
+def candle_trend_on(bars: DataFrame, date: str, stock_code: str | None = None) -> DataFrame:
     """Candle class on one date; the previous bar is the latest one before it.
 
     Only the last two bars on or before ``date`` are needed per stock, so the
@@ -70,7 +75,7 @@ def candle_trend_on(bars: DataFrame, date: str) -> DataFrame:
     d = F.to_date(F.lit(date))
     latest_first = Window.partitionBy(STOCK).orderBy(F.col("date").desc())
     last_two = (
-        bars.where(F.col("date") <= d)
+        _one_stock(bars, stock_code).where(F.col("date") <= d)
         .withColumn("_rn", F.row_number().over(latest_first))
         .where(F.col("_rn") <= 2)
         .drop("_rn")
@@ -125,16 +130,21 @@ def with_moving_averages(
     return out.drop("_counted") if copies else out
 
 
-def moving_averages(bars: DataFrame, windows: Iterable[int] = MA_WINDOWS) -> DataFrame:
-    """``stock_code, date, ma5 .. ma240`` for every bar."""
+def moving_averages(
+    bars: DataFrame, windows: Iterable[int] = MA_WINDOWS, stock_code: str | None = None
+) -> DataFrame:
+    """``stock_code, date, ma5 .. ma240`` for every bar; optionally of one stock."""
     windows = tuple(windows)
-    return with_moving_averages(bars, windows).select(STOCK, "date", *[f"ma{n}" for n in windows])
+    picked = _one_stock(bars, stock_code)
+    return with_moving_averages(picked, windows).select(STOCK, "date", *[f"ma{n}" for n in windows])
 
 
 # KD crossings ---------------------------------------------------------------
 
 
-def kd_cross(bars: DataFrame, start: str, end: str, low: float = 20, high: float = 80) -> DataFrame:
+def kd_cross(
+    bars: DataFrame, start: str, end: str, low: float = 20, high: float = 80, stock_code: str | None = None
+) -> DataFrame:
     """KD golden crosses out of the oversold zone and death crosses out of the overbought zone.
 
     Golden: K > D today, K <= D on the previous bar, both previous values
@@ -143,7 +153,7 @@ def kd_cross(bars: DataFrame, start: str, end: str, low: float = 20, high: float
     ``stock_code, date, result`` ordered by stock and date.
     """
     e = F.to_date(F.lit(end))
-    cut = bars.where(F.col("date") <= e)
+    cut = _one_stock(bars, stock_code).where(F.col("date") <= e)
     return (
         with_kd_signal(cut, low, high)
         .where(F.col("date").between(F.to_date(F.lit(start)), e) & F.col("result").isNotNull())

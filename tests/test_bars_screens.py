@@ -253,3 +253,17 @@ def test_avg_price_for_one_stock(spark, small_tables):
     assert [(r.stock_code, r.avg_close) for r in one] == [(code, every[code])]
     missing = avg_price(bars, "2023-01-01", "2023-12-31", stock_code="no-such-code").collect()
     assert [(r.stock_code, r.avg_close) for r in missing] == [("no-such-code", None)]
+
+
+def test_one_stock_filters_match_all_stocks(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    bars = inputs.bars(spark, small_tables)
+    code = sorted(r.stock_code for r in bars.select("stock_code").distinct().collect())[0]
+    one = F.col("stock_code") == code
+    assert_same_rows(rows_of(ind.candle_trend(bars, stock_code=code)), rows_of(ind.candle_trend(bars).where(one)))
+    assert_same_rows(rows_of(ind.moving_averages(bars, stock_code=code)), rows_of(ind.moving_averages(bars).where(one)))
+    assert_same_rows(rows_of(ind.kd_cross(bars, "2019-01-01", "2025-12-31", stock_code=code)),
+                     rows_of(ind.kd_cross(bars, "2019-01-01", "2025-12-31").where(one)))
+    assert_same_rows(rows_of(ind.candle_trend_on(bars, "2024-06-04", stock_code=code)),
+                     rows_of(ind.candle_trend_on(bars, "2024-06-04").where(one)))
