@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import line_dedup, sharding, token_files
+from marketspark.llm import line_dedup, near_dedup, sharding, token_files
 from marketspark.session import run_dir
 
 
@@ -49,3 +49,8 @@ def shuffled_document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return sharding.shuffled_shards(rows, "doc_id", shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents whose five-word shingles agree by 75 percent or more."""
+    return near_dedup.near_duplicates(documents(spark, tables))
