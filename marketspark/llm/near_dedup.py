@@ -9,9 +9,10 @@
    so small sets fill up too.  Two sets agree in a bin with a probability equal
    to their Jaccard similarity.
 3. Representatives that agree in a whole band of bins share a bucket.  Each is
-   compared with the smallest one of its bucket, which joins up even huge
-   groups with a link for each member.  Only members that stay outside the
-   group of that smallest one are compared with the rest of the bucket.
+   compared with the hub of its bucket: the member that shares its buckets with
+   most others, so the least edited of a group of near copies.  This joins up
+   even huge groups with a link for each member.  Only members that stay outside
+   their hub's group are compared with the rest of the bucket.
 4. Pairs count only if their full sets reach the wanted similarity.
 
 With 32 bands of 4 bins a pair at similarity 0.75 is missed with a
@@ -37,6 +38,8 @@ BANDS, ROWS = 32, 4
 # Of the 256 lowest bits of two sketches at similarity 0.75, 32 differ on
 # average; more than 66 do in fewer than one pair in a hundred million.
 MOST_DIFFERENT_BITS = 66
+# Bits that each shingle flips: as many differ as the sets do, or fewer.
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,10 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for j in range(ROWS):
             keys = mix(keys + band[:, :, j])
         bits = np.packbits((bins & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
-        rows = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
+        flips = np.repeat(np.arange(len(size)) * PARITY_BITS, size) + (mix(values) >> np.uint64(54)).astype(np.int64)
+        odd = np.bincount(flips, minlength=len(size) * PARITY_BITS).reshape(-1, PARITY_BITS) & 1
+        bits = np.hstack([bits, np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)])
+        rows = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(x).view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [
                 block.column("doc_id").cast(pa.int64()), pa.array(size), pa.array(total(mix(values)).view(np.int64)),
@@ -116,16 +122,27 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _alike(a: str, b: str) -> Column:
     """Cheap test on sketches and set sizes that pairs at the wanted similarity pass."""
-    bits = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BINS // 64)), F.lit(0))
-    low, high = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    return (low * 100 >= high * 75) & (bits <= MOST_DIFFERENT_BITS)
+    def different(start: int, bits: int) -> Column:
+        return sum(
+            (F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(start // 64, (start + bits) // 64)),
+            F.lit(0),
+        )
+
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (
+        (F.least(x, y) * 100 >= F.greatest(x, y) * 75)
+        # Sets at 75 percent similarity differ in a seventh of their summed sizes at most.
+        & (different(BINS, PARITY_BITS) * 7 <= x + y)
+        & (different(0, BINS) <= MOST_DIFFERENT_BITS)
+    )
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets have at least ``percent`` similarity."""
     pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    # The same plan at every size: the ids grow with the corpus, so they are never broadcast.
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(_full_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "shingles")
     both = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
@@ -161,8 +178,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     alone = stored(alone.select(F.col("doc_id").alias("id"), "n_shingles", "bands", "bits"), "representatives")
 
     members = alone.select("id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(stored(hubs.drop("size"), "hubs"), "band"), "buckets")
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
+    members = stored(members.join(sizes, "band"), "buckets")
+    company = members.groupBy("id").agg(F.sum("size").alias("company"))
+    hubs = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", (-F.col("id")).alias("id"))).alias("hub"))
+    members = members.drop("size").join(stored(hubs.select("band", (-F.col("hub.id")).alias("hub")), "hubs"), "band")
+    members = stored(members, "buckets")
     facts = alone.select("id", "n_shingles", "bits")
     stars = members.where("id != hub").select("id", "hub").distinct()
     stars = (
@@ -186,7 +207,6 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = (
         x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.group") != F.col("y.group")) & _alike("x", "y"))
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-        .join(stars_tested(members), ["a", "b"], "left_anti")
     )
     more = stored(_confirmed(rest, docs, percent), "links")
     if not more.isEmpty():
@@ -201,7 +221,3 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
-
-def stars_tested(members: DataFrame) -> DataFrame:
-    """Pairs already compared: each member of a bucket with the bucket's smallest."""
-    return members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
