@@ -38,13 +38,14 @@ def _hashes(text: Column, min_chars: int) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
-    """``doc_id``, ``text`` without shared lines, ``n_lines`` before and ``n_dropped``.
+    """``docs`` with ``text`` without shared lines, and with ``n_lines`` (before) and ``n_dropped``.
 
     A line is shared when its key has ``min_chars`` characters or more and at
     least ``min_docs`` different documents hold it.  All its lines go, except
     in the document with the largest id.  The other lines keep their order.
     Null and empty texts are one empty line.  Rows with the same id count as one
-    document; a null id is kept as it is, and neither counts nor loses lines.
+    document; a null id is kept as it is, and neither counts nor loses lines.  Other columns
+    stay; columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.explode(_hashes(F.col("text"), min_chars)).alias("line")
@@ -60,12 +61,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
         lines.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
     )
-    split = docs.select("doc_id", _lines(F.col("text")).alias("lines")).join(drops, "doc_id", "left")
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    kept = F.transform(F.array_except(every, F.col("gone")), lambda i: F.get("lines", i))
-    return split.select(
-        "doc_id",
-        F.array_join(F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_dropped"),
-    )
+    lines, gone = _lines(F.col("text")), F.col("_gone")
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    kept = F.transform(F.array_except(every, gone), lambda i: F.get(lines, i))
+    met = docs.join(drops.withColumnRenamed("gone", "_gone"), "doc_id", "left")
+    return met.withColumns({
+        "text": F.array_join(F.when(gone.isNull(), lines).otherwise(kept), "\n"),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dropped": F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long"),
+    }).drop("_gone")

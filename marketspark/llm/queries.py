@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import line_dedup, near_dedup, sharding, token_files
+from marketspark.llm import language, line_dedup, near_dedup, packing, quality, sharding, token_files
+from marketspark.llm.order import stored
 from marketspark.session import run_dir
 
 
@@ -25,6 +26,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """True for the quarter of documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Drop lines found in five or more documents and digest what stays of each document."""
     kept = line_dedup.drop_shared_lines(documents(spark, tables))
@@ -54,3 +60,30 @@ def shuffled_document_shards(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents whose five-word shingles agree by 75 percent or more."""
     return near_dedup.near_duplicates(documents(spark, tables))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Discriminant | None:
+    """Fit on ``docs`` (``doc_id``, ``features``) that are labelled and not held out."""
+    known = docs.where(~held_out()).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+    return quality.fit(known)
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for quality, learning from the labelled ones that are not held out."""
+    docs = documents(spark, tables).select("doc_id", quality.text_statistics("text").alias("features"))
+    docs = stored(docs, "statistics")
+    model = quality_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.scorer(model)("features").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Name the language of every document, learning from those that are not held out."""
+    docs = documents(spark, tables)
+    label = language.labeller(language.fit(docs.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), label("text").alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 4096."""
+    return packing.pack(documents(spark, tables), tokenizer_file("word_bpe_49k.json"), end_id=2, capacity=4096)
