@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import language, line_dedup, near_dedup, packing, quality, sharding, token_files
+from marketspark.llm import language, line_dedup, near_dedup, packing, pieces, quality, sharding, token_files, vector_search
 from marketspark.llm.order import stored
 from marketspark.session import run_dir
 
@@ -87,3 +87,22 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 4096."""
     return packing.pack(documents(spark, tables), tokenizer_file("word_bpe_49k.json"), end_id=2, capacity=4096)
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode it again, and digest both."""
+    found = pieces.encode_documents(documents(spark, tables), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth one, on components scaled to integers."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    scaled = vectors.where(finite).select("vec_id", F.transform("x", lambda v: F.floor(v * 64)).alias("vector"))
+    return vector_search.top_k(scaled, F.col("vec_id") % 20 == 0, k=20)
