@@ -46,7 +46,9 @@ class Encoder:
         """(ids of all texts in order, the n + 1 bounds between texts); null counts as empty."""
         words = Words(texts)
         n = len(words.bounds) - 1
-        cut = np.union1d(words.end, words.bounds)
+        ends = np.zeros(len(words.data) + 1, bool)
+        ends[words.end] = ends[words.bounds] = True
+        cut = np.flatnonzero(ends)
         start, end = cut[:-1], cut[1:]
         of_text = np.searchsorted(start, words.bounds)
         odd = pc.match_substring_regex(texts.fill_null(""), OTHER_SPACE).to_numpy(zero_copy_only=False)

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from marketspark.llm.encode import append_id, encoder
 from marketspark.llm.order import part_offsets
-from marketspark.llm.words import blocks, mix, spread_runs
+from marketspark.llm.words import blocks, spread_runs
 
 SHARD_IDS = 1 << 21
 ROUNDS = 8
+LEAST_GAIN = 0.01  # a round that removes a smaller share of the symbols is the last
 LEAST_USES = 24  # a rule costs 12 bytes and saves 2 each time it is used
 _SLOT_BITS = 20
 
@@ -42,6 +43,11 @@ SHARD_SCHEMA = (
 )
 
 
+def _slots(pair: np.ndarray) -> np.ndarray:
+    """A hash slot for each pair; the top bits of one product are even enough to count by."""
+    return ((pair ^ pair >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
 def _frequent_pairs(pair: np.ndarray, slot: np.ndarray, open_: np.ndarray, most: int, least: int) -> np.ndarray:
     """Up to ``most`` pairs that occur ``least`` times or more, most frequent first.
 
@@ -64,13 +70,13 @@ def compress(ids: np.ndarray, end_id: int, base: int, most_rules: int) -> tuple[
             break
         left, right = symbols[:-1], symbols[1:]
         pair = left.astype(np.uint64) << np.uint64(32) | right
-        slot = (mix(pair) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        slot = _slots(pair)
         chosen = _frequent_pairs(pair, slot, (left != end_id) & (right != end_id), most_rules - len(rules), LEAST_USES)
         if not len(chosen):
             break
         holder = np.zeros(1 << _SLOT_BITS, np.uint64)
         rule = np.zeros(1 << _SLOT_BITS, np.uint32)
-        chosen_slot = (mix(chosen) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        chosen_slot = _slots(chosen)
         holder[chosen_slot] = chosen
         rule[chosen_slot] = base + len(rules) + np.arange(len(chosen))
         hit = np.flatnonzero((rule[slot] > 0) & (holder[slot] == pair))
@@ -84,8 +90,11 @@ def compress(ids: np.ndarray, end_id: int, base: int, most_rules: int) -> tuple[
         keep[hit + 1] = False
         symbols = symbols[keep]
         new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        gain = len(hit) / (len(symbols) + len(hit))
         lengths = np.concatenate([lengths, lengths[new].sum(1, dtype=np.uint32)])
         rules = np.concatenate([rules, new])
+        if gain < LEAST_GAIN:
+            break
     return symbols, rules, lengths[base:]
 
 
