@@ -148,3 +148,15 @@ def month_day_date(text: Column, year: Column) -> Column:
     day = F.regexp_extract(text, pattern, 2)
     iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
     return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def not_json(body: Column, parsed: Column) -> Column:
+    """True when ``body`` is not one JSON value; ``parsed`` is what ``from_json`` made of it.
+
+    Valid JSON of another shape than asked for also counts as corrupt there, so
+    such bodies are parsed once more.  The parser stops after the first value:
+    text after a closing bracket is found by the body's last character.
+    """
+    corrupt = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
+    trailing = body.rlike(r"^\s*[\[{]") & ~body.rlike(r"[\]}]\s*$")
+    return F.coalesce(trailing | (corrupt & F.try_parse_json(body).isNull()), F.lit(True))

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.text import evaluate_once, integer_text, roc_date, safe_number
+from marketspark.functions.text import evaluate_once, integer_text, not_json, roc_date, safe_number
 
-_HISTORY_JSON = "struct<data: array<array<string>>, _corrupt_record: string>"
+_HISTORY_JSON = "struct<data: array<string>, _corrupt_record: string>"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 HISTORY_ROW_COLUMNS = (
@@ -31,13 +31,13 @@ def cell(i: int) -> Column:
 def parsed_history(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``_json`` (the parsed body) and ``_bad_json``."""
     parsed = evaluate_once(payloads, _json=F.from_json("body", _HISTORY_JSON, _JSON_OPTIONS))
-    return parsed.withColumn("_bad_json", F.col("_json").isNull() | F.col("_json._corrupt_record").isNotNull())
+    return parsed.withColumn("_bad_json", not_json(F.col("body"), F.col("_json")))
 
 
 def has_data(body: Column) -> Column:
     """True when ``body`` is JSON with a non-empty ``data`` array."""
     data = F.from_json(body, _HISTORY_JSON, _JSON_OPTIONS)
-    return F.coalesce(data._corrupt_record.isNull() & (F.size(data.data) > 0), F.lit(False))
+    return F.coalesce(~not_json(body, data) & (F.size(data.data) > 0), F.lit(False))
 
 
 def history_elements(payloads: DataFrame) -> DataFrame:
@@ -52,12 +52,14 @@ def history_elements(payloads: DataFrame) -> DataFrame:
     """
     parsed = parsed_history(payloads)
     entries = F.when(
-        F.col("_bad_json"), F.array(F.lit(None).cast("array<string>"))
+        F.col("_bad_json"), F.array(F.lit(None).cast("string"))
     ).otherwise(F.col("_json.data"))
     elements = parsed.select(
         "seq", "stock_code", "month", "_bad_json",
-        F.posexplode(entries).alias("position", "cells"),
+        F.posexplode(entries).alias("position", "_element"),
     )
+    # Each element is read on its own, so a malformed one leaves its neighbours alone.
+    elements = evaluate_once(elements, cells=F.from_json("_element", "array<string>"))
     reason = (
         F.when(F.col("_bad_json"), F.lit("bad_json"))
         .when(F.coalesce(F.size("cells"), F.lit(-1)) != 9, F.lit("cell_count"))

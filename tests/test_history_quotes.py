@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import brute
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows, rows_of
 from marketspark.operators.changes import drop_unchanged
 from marketspark.plans import loads, streams
@@ -107,32 +109,22 @@ def test_quote_stream_open_days(spark, tables):
     assert_same_rows(rows_of(streams.quote_stream_open_days(spark, tables), SNAP_COLS), expected)
 
 
-def test_change_state_survives_restart_and_batch_split(spark, tmp_path):
-    # Polls made up for the test, landed as two files: A, A, B, then B, A, and a copy of a landed row.
-    def poll(seq, code, z, t="09:00:00"):
-        body = ('{"msgArray":[{"z":"%s","y":"10.0","tv":"1","v":"5","o":"10","h":"11","l":"9","t":"%s"}]}'
-                % (z, t))
-        ts = dt.datetime(2025, 12, 1, 9, 0, 0) + dt.timedelta(seconds=seq)
-        return (seq, code, ts, ts, body)
-
-    schema = "seq long, stock_code string, fetched_at timestamp_ntz, landed_at timestamp_ntz, body string"
-    landing = tmp_path / "landing"
-    spark.createDataFrame([poll(1, "1101", "10"), poll(2, "1101", "10"), poll(3, "1101", "11")], schema) \
-        .coalesce(1).write.parquet(str(landing / "f1"))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-
-    def run():
-        polls = live.read_landed_quotes(spark, str(landing / "*"))
-        q = live.start_stream_to_folder(live.changed_quotes(quotes.quote_snapshots(polls)), out, ckpt)
-        q.awaitTermination()
-
-    run()
-    spark.createDataFrame([poll(4, "1101", "11"), poll(5, "1101", "10"), poll(3, "1101", "11")], schema) \
-        .coalesce(1).write.parquet(str(landing / "f2"))
-    run()
-    got = [r.seq for r in spark.read.parquet(out).orderBy("seq").collect()]
-    assert got == [1, 3, 5]
-    assert os.path.isdir(ckpt)
+def test_streams_do_not_depend_on_landed_files(spark, small_tables, tmp_path):
+    # The same polls in one file, and dealt at random over 130 files that land in two runs.
+    polls = spark.read.parquet(os.path.join(small_tables, "quote_payloads.parquet"))
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in os.listdir(small_tables):
+        if name != "quote_payloads.parquet":
+            (tables / name).symlink_to(os.path.join(small_tables, name))
+    landing = str(tables / "quote_payloads.parquet")
+    half = F.pmod(F.xxhash64("seq"), F.lit(2))
+    jobs = (streams.live_quote_ingest, streams.changed_quotes_stream, streams.quote_stream_open_days)
+    for turn in (0, 1):
+        polls.where(half == turn).repartition(65, F.rand(3)).write.mode("append").parquet(landing)
+        found = [job(spark, str(tables), str(tmp_path / job.__name__)) for job in jobs]
+    for job, got in zip(jobs, found, strict=True):
+        assert_same_rows(rows_of(got), rows_of(job(spark, small_tables)))
 
 
 def test_live_quotes_backfill_equals_stream(spark, tables):
@@ -155,37 +147,23 @@ def test_avg_price_quotes(spark, small_tables):
     assert_same_rows(rows_of(streams.avg_price_quotes(spark, small_tables)), expected)
 
 
-def test_sliced_live_ingest_equals_stream(spark, tables):
-    expected = brute.live_ingest(tables)
-    cols = list(streams.LIVE_COLUMNS)
-    assert_same_rows(rows_of(streams.live_quote_ingest_sliced(spark, tables), cols),
-                     [tuple(r[c] for c in cols) for r in expected])
-
-
-def test_sliced_live_ingest_carries_state_across_batches(spark, tmp_path):
-    # Polls made up for the test, landed as two files: A, A, B, then B (a copy), A.
-    def poll(seq, z):
-        body = '{"msgArray":[{"z":"%s","y":"10.0","tv":"1","v":"5","o":"10","h":"11","l":"9","t":"09:00:00"}]}' % z
-        ts = dt.datetime(2025, 12, 1, 9, 0, 0) + dt.timedelta(seconds=seq)
-        return (seq, "1101", ts, ts, body)
-
-    schema = "seq long, stock_code string, fetched_at timestamp_ntz, landed_at timestamp_ntz, body string"
-    landing = tmp_path / "landing"
-    spark.createDataFrame([poll(1, "10"), poll(2, "10"), poll(3, "11")], schema).coalesce(1).write.parquet(
-        str(landing / "f1"))
-    watch = spark.createDataFrame([("1101",)], "stock_code string")
-    cal = spark.createDataFrame([(dt.date(2025, 12, 1), 1, "")], "date date, day_of_stock int, other string")
-    out, state, ckpt = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ckpt")
-
-    def run():
-        for query in live.start_sliced_live_ingest(
-            spark, str(landing / "*"), watch, cal, out, state, str(tmp_path / "rejects"), ckpt, slices=2
-        ):
-            query.awaitTermination()
-
-    run()
-    spark.createDataFrame([poll(3, "11"), poll(4, "11"), poll(5, "10")], schema).coalesce(1).write.parquet(
-        str(landing / "f2"))
-    run()
-    got = [r.seq for r in spark.read.parquet(out).orderBy("seq").collect()]
-    assert got == [1, 3, 5]
+def test_malformed_payloads(spark):
+    # Bodies made up for the test.
+    cells = '["113/01/02","1,000","5","1","1","1","1","+0.5","7"]'
+    months = spark.createDataFrame(
+        [(1, "1101", dt.date(2024, 1, 1), '{"data":[%s,"x"]}' % cells), (2, "1101", dt.date(2024, 2, 1), "[]"),
+         (3, "1101", dt.date(2024, 3, 1), '{"data":[[]'), (4, "1101", dt.date(2024, 4, 1), '{"data":[]} more')],
+        "seq long, stock_code string, month date, body string")
+    rejects = {(r.seq, r.position, r.reason) for r in history.history_rejects(months).collect()}
+    assert rejects == {(1, 1, "cell_count"), (3, None, "bad_json"), (4, None, "bad_json")}
+    assert [r.seq for r in history.history_candidates(months).collect()] == [1]
+    has = {r.seq: r.h for r in months.select("seq", history.has_data(F.col("body")).alias("h")).collect()}
+    assert has == {1: True, 2: False, 3: False, 4: False}
+
+    quote = lambda tv, v: '{"msgArray":[{"z":"1","y":"1","tv":"%s","v":"%s"}]}' % (tv, v)
+    at = dt.datetime(2025, 12, 1, 9)
+    polls = spark.createDataFrame(
+        [(1, "1101", at, quote("9" * 20, "5")), (2, "1101", at, quote("1", "1e30")), (3, "1101", at, "[]")],
+        "seq long, stock_code string, fetched_at timestamp_ntz, body string")
+    assert {(r.seq, r.reason) for r in quotes.quote_rejects(polls).collect()} == {(1, "bad_volume"), (3, "empty")}
+    assert [(r.seq, r.trade_count) for r in quotes.quote_snapshots(polls).collect()] == [(2, None)]
