@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,11 +109,16 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) ->
     pieces = stored(token_pieces(docs, tokenizer, end_id, capacity), "pieces")
     groups = max(1, -(-pieces.count() // GROUP))
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start"], ignore_index=True)
-        group["sequence_id"] = group["bucket"] * 2**32 + windows(group["length"].to_numpy(), capacity)
-        group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group.drop(columns="bucket")
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        length = group["length"].to_numpy()
+        part = windows(length, capacity)
+        order = np.argsort(part, kind="stable")
+        before = np.cumsum(length[order]) - length[order]
+        offset = np.empty(len(part), np.int64)
+        offset[order] = before - before[np.searchsorted(part[order], part[order])]
+        names = pa.array((group["bucket"].to_numpy() << 32) + part)
+        return group.drop_columns(["bucket"]).append_column("sequence_id", names).append_column("offset", pa.array(offset))
 
     bucket = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
-    return pieces.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(place, f"{PIECES}, sequence_id long, offset long")
+    return pieces.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(place, f"{PIECES}, sequence_id long, offset long")
