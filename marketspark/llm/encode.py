@@ -8,6 +8,7 @@ of a corpus repeat; a worker keeps the ids of the words it has met.
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from marketspark.llm.words import Words, distinct, span_keys, spread_runs
 
 # White space beyond ASCII: next to a space it can join the same piece.
 OTHER_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-KEPT_WORDS = 500_000
+KEPT_WORDS = 800_000
 
 _OPEN: dict[str, Encoder] = {}
 
@@ -40,7 +41,7 @@ class Encoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, the n + 1 bounds between texts); null counts as empty."""
