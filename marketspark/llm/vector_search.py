@@ -12,12 +12,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-VECTOR_BLOCK, QUERY_BLOCK = 4096, 1024
+VECTOR_BLOCK, QUERY_BLOCK = 4096, 4096
 LEAF = 256
+NONE = np.iinfo(np.int64).min  # no vector yet
 
 
 @dataclass
@@ -42,13 +44,21 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, leaf: int =
     if len(rows) <= leaf or node.radius == 0:
         return node
     left, alone = rows, []
+    length = (vectors**2).sum(1)
     while len(left):
-        near = ((vectors[left] - vectors[left[0]]) ** 2).sum(1) <= node.radius**2 / 4
-        if near.sum() == 1:
-            alone.append(left[0])
-        else:
-            node.children.append(cover_tree(vectors, left[near], leaf))
-        left = left[~near]
+        # Distances of the next possible centres to all that are left, in one product.
+        some = left[:leaf]
+        apart = length[some][:, None] + length[left] - 2 * vectors[some] @ vectors[left].T
+        near, free = apart <= node.radius**2 / 4, np.ones(len(left), bool)
+        for i in range(len(some)):
+            if free[i]:
+                mine = near[i] & free
+                free &= ~mine
+                if mine.sum() == 1:
+                    alone.append(some[i])
+                else:
+                    node.children.append(cover_tree(vectors, left[mine], leaf))
+        left = left[free]
     for at in range(0, len(alone), leaf):
         some = np.array(alone[at : at + leaf])
         middle = vectors[some].mean(0)
@@ -56,51 +66,45 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, leaf: int =
     return node
 
 
-class _Best:
-    """The ``k`` best (score, id) of every query so far, ties to the smaller id."""
-
-    def __init__(self, queries: int, k: int):
-        self.k, self.worst = k, np.full(queries, -np.inf)
-        self.query, self.id, self.score = (np.zeros(0, np.int64) for _ in range(3))
-
-    def add(self, query: np.ndarray, name: np.ndarray, score: np.ndarray) -> None:
-        query, name, score = (np.concatenate(x) for x in ((self.query, query), (self.id, name), (self.score, score)))
-        order = np.lexsort((name, -score, query))
-        query, name, score = query[order], name[order], score[order]
-        first = np.searchsorted(query, query)
-        keep = np.arange(len(query)) - first < self.k
-        self.query, self.id, self.score = query[keep], name[keep], score[keep]
-        last = np.flatnonzero((np.arange(len(query)) - first)[keep] == self.k - 1)
-        self.worst[self.query[last]] = self.score[last]
-
-
-def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> _Best:
-    """The ``k`` best vectors of the block for each query, itself (the same id) left out."""
-    best = _Best(len(queries), k)
+def search(
+    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and scores of the ``k`` best vectors for each query, itself (the same id) left out."""
+    size = len(ids)
+    by_id = np.argsort(ids, kind="stable")
+    place = np.empty(size, np.int64)
+    place[by_id] = np.arange(size)[::-1]
+    # Score and place in one number: equal scores rank by the smaller id.  The worst comes first.
+    best = np.full((len(queries), k), NONE)
     stack = [(cover_tree(queries), cover_tree(vectors))]
     while stack:
         q, v = stack.pop()
         most = q.centre @ v.centre + q.radius * np.linalg.norm(v.centre) + v.radius * np.linalg.norm(q.centre)
-        if most + q.radius * v.radius + 1e-3 < best.worst[q.rows].min():
+        if most + q.radius * v.radius + 1e-3 < best[q.rows, 0].min() // size:
             continue
         if not q.children and not v.children:
             for at in range(0, len(v.rows), 4 * LEAF):  # a leaf of equal vectors can be large
                 some = v.rows[at : at + 4 * LEAF]
-                scores = queries[q.rows] @ vectors[some].T
-                row, column = np.nonzero((scores >= best.worst[q.rows][:, None]) & (query_ids[q.rows][:, None] != ids[some]))
-                best.add(q.rows[row], ids[some[column]], np.rint(scores[row, column]).astype(np.int64))
+                found = np.rint(queries[q.rows] @ vectors[some].T).astype(np.int64) * size + place[some]
+                found[query_ids[q.rows][:, None] == ids[some]] = NONE
+                better = found.max(1) > best[q.rows, 0]
+                rows = q.rows[better]
+                best[rows] = np.partition(np.hstack([best[rows], found[better]]), -k, axis=1)[:, -k:]
             continue
         if q.children and (not v.children or q.radius > v.radius):
             stack += [(child, v) for child in q.children]
         else:  # the most promising last, so that it is searched first
             stack += [(q, child) for child in sorted(v.children, key=lambda c: q.centre @ c.centre)]
-    return best
+    row, column = np.nonzero(best != NONE)
+    found = best[row, column]
+    return query_ids[row], ids[by_id[::-1][found % size]], found // size
 
 
-def _matrix(values: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(values), width))
-    for row, value in zip(out, values, strict=True):
-        row[: len(value)] = value
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """One row for each vector, shorter ones filled up with zeros."""
+    size = pc.list_value_length(vectors).to_numpy()
+    out = np.zeros((len(size), width))
+    out[np.arange(width) < size[:, None]] = pc.list_flatten(vectors).to_numpy()
     return out
 
 
@@ -108,7 +112,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best vectors for each query.
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of integers.  Scores are
-    inner products; ties go to the smaller id.  Null vectors and null ids, and
+    inner products, exact below 2**50; ties go to the smaller id.  Null vectors and null ids, and
     vectors with null components, take no part.  Shorter vectors count as
     filled up with zeros.  With fewer than ``k`` others, all are returned.
     """
@@ -120,14 +124,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     data = vectors.select("vec_id", "vector", block(vector_blocks).alias("v"), every(query_blocks).alias("q"))
     asked = vectors.where(is_query).select("vec_id", "vector", block(query_blocks).alias("q"), every(vector_blocks).alias("v"))
 
-    def meet(some: pd.DataFrame, ask: pd.DataFrame) -> pd.DataFrame:
+    def meet(some: pa.Table, ask: pa.Table) -> pa.Table:
         if not len(some) or not len(ask):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(some["vector"].map(len).max(), ask["vector"].map(len).max())
-        names = ask["vec_id"].to_numpy()
-        best = search(_matrix(ask["vector"], width), names, _matrix(some["vector"], width), some["vec_id"].to_numpy(), k)
-        return pd.DataFrame({"query_id": names[best.query], "vec_id": best.id, "score": best.score})
-
-    found = data.groupBy("v", "q").cogroup(asked.groupBy("v", "q")).applyInPandas(meet, "query_id long, vec_id long, score long")
+            return schema.empty_table()
+        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (some, ask))
+        best = search(
+            _matrix(ask["vector"], width), ask["vec_id"].to_numpy(), _matrix(some["vector"], width), some["vec_id"].to_numpy(), k
+        )
+        return pa.table(list(best), schema=schema)
+
+    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    found = data.groupBy("v", "q").cogroup(asked.groupBy("v", "q")).applyInArrow(meet, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
