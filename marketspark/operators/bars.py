@@ -93,12 +93,12 @@ def avg_price_by_year(bars: DataFrame) -> DataFrame:
 def latest_bars(bars: DataFrame, as_of: str, n: int, stock_code: str | None = None) -> DataFrame:
     """The last ``n`` bars per stock dated on or before ``as_of``, with ``rank`` 1 = latest.
 
-    ``row_number() <= n`` is planned as a per-partition group limit, so
-    only ``n`` rows per stock survive each sort.
+    Dates are ranked before copies of a bar are dropped: Spark then cuts every
+    scanned partition to ``n`` dates per stock, and only those are shuffled.
     """
     latest_first = Window.partitionBy(STOCK).orderBy(F.col("date").desc())
     cond = F.col("date") <= F.to_date(F.lit(as_of))
     if stock_code is not None:
         cond = cond & (F.col(STOCK) == stock_code)
-    cut = distinct_bars(bars.where(cond))
-    return cut.withColumn("rank", F.row_number().over(latest_first)).where(F.col("rank") <= n)
+    ranked = bars.where(cond).withColumn("rank", F.dense_rank().over(latest_first))
+    return ranked.where(F.col("rank") <= n).dropDuplicates([STOCK, "date"])

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.operators.bars import STOCK, by_stock_date
+from marketspark.operators.bars import STOCK, by_stock_date, latest_bars
 from marketspark.schemas import MA_WINDOWS
 
 UNCLASSIFIED = 99
@@ -70,17 +70,10 @@ def candle_trend_on(bars: DataFrame, date: str, stock_code: str | None = None) -
 
     Only the last two bars on or before ``date`` are needed per stock, so the
     bars are cut to ``date`` (pushed to the scan) and limited to two per stock
-    before the class is computed.
+    before the shuffle.  ``bars`` may repeat a bar.
     """
-    d = F.to_date(F.lit(date))
-    latest_first = Window.partitionBy(STOCK).orderBy(F.col("date").desc())
-    last_two = (
-        _one_stock(bars, stock_code).where(F.col("date") <= d)
-        .withColumn("_rn", F.row_number().over(latest_first))
-        .where(F.col("_rn") <= 2)
-        .drop("_rn")
-    )
-    return candle_trend(last_two).where(F.col("date") == d)
+    last_two = latest_bars(bars, date, 2, stock_code)
+    return candle_trend(last_two).where(F.col("date") == F.to_date(F.lit(date)))
 
 
 def candle_class_counts(candles: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.joins import small_side
-from marketspark.operators.bars import STOCK, by_stock_date, distinct_bars, year_range
+from marketspark.operators.bars import STOCK, by_stock_date, distinct_bars, latest_bars, year_range
 from marketspark.operators.calendar import find_trading_days, is_open_day
 from marketspark.operators.indicators import (
     candle_trend_on,
@@ -71,9 +71,7 @@ def rising_stocks(bars: DataFrame, as_of: str, lookback: int = 5, more_than: int
     of the latest ``lookback`` is compared with the bar before it.  An equal
     or null close is not a rise; rises need not be consecutive.
     """
-    latest_first = Window.partitionBy(STOCK).orderBy(F.col("date").desc())
-    cut = distinct_bars(bars.where(F.col("date") <= F.to_date(F.lit(as_of))))
-    recent = cut.withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") <= lookback + 1)
+    recent = latest_bars(bars, as_of, lookback + 1)
     rise = F.coalesce((F.col("close") > F.lag("close").over(by_stock_date())).cast("int"), F.lit(0))
     return (
         recent.withColumn("_rise", rise)
@@ -190,12 +188,9 @@ def volume_class(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame, n:
     """
     d = F.to_date(F.lit(date))
     stocks = bars.select(STOCK).distinct()
-    latest_first = Window.partitionBy(STOCK).orderBy(F.col("date").desc())
     by_volume = Window.partitionBy(STOCK).orderBy(F.col("volume").desc(), F.col("date").desc())
     day_rank = (
-        distinct_bars(bars.where(F.col("date") <= d))
-        .withColumn("_rn", F.row_number().over(latest_first))
-        .where(F.col("_rn") <= n)
+        latest_bars(bars, date, n)
         .withColumn("volume_rank", F.row_number().over(by_volume))
         .where(F.col("date") == d)
         .select(STOCK, "volume_rank")
@@ -281,4 +276,4 @@ def industry_breadth(candles: DataFrame, securities: DataFrame) -> DataFrame:
 def top_holding_candles(bars: DataFrame, securities: DataFrame, date: str) -> DataFrame:
     """Candle class on ``date`` of each security flagged as a top fund holding."""
     tops = securities.where(F.col("is_top_holding")).select(STOCK).distinct()
-    return candle_trend_on(distinct_bars(bars), date).join(tops, STOCK, "left_semi").select(STOCK, "up_down")
+    return candle_trend_on(bars.join(tops, STOCK, "left_semi"), date).select(STOCK, "up_down")

@@ -126,7 +126,7 @@ def candle_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 def candle_trend_on(spark: SparkSession, tables: str) -> DataFrame:
     """Candle class of each stock on 2024-06-04 (previous bar found before the date filter)."""
-    return ind.candle_trend_on(inputs.bars(spark, tables), "2024-06-04")
+    return ind.candle_trend_on(inputs.raw_bars(spark, tables), "2024-06-04")
 
 
 def candle_class_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,3 +35,10 @@ def test_filters_and_columns_reach_the_scan(spark, small_tables):
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2023-10-20)" in plan
     pruned = _plan(analytics.candle_trend(spark, small_tables))
     assert "k_value" not in pruned.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("job", ["latest_bars", "candle_trend_on", "rising_stocks", "volume_class", "top_holding_candles"])
+def test_bars_are_cut_to_the_latest_before_the_shuffle(spark, small_tables, job):
+    plan = _plan(getattr(analytics, job)(spark, small_tables))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits), plan
