@@ -6,7 +6,9 @@
 ``JOB`` is a job function of :mod:`marketspark.plans.analytics`,
 :mod:`marketspark.plans.loads` or :mod:`marketspark.plans.streams`;
 ``TABLES`` the folder with the landed and vendor tables; ``OUTPUT`` the
-Parquet folder to (over)write with the job's result.
+Parquet folder to (over)write with the job's result.  Load and stream jobs
+keep their tables and checkpoints under ``--store``, so the next run with the
+same folder goes on from there.
 """
 
 from __future__ import annotations
@@ -33,11 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables")
     parser.add_argument("output")
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
+    parser.add_argument("--store", help="folder where a load or stream job keeps its tables between runs")
     args = parser.parse_args(argv)
     job = job_named(args.job)
+    if args.store and "location" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables; leave --store out")
+    kept = {"location": args.store} if args.store else {}
     builder = SparkSession.builder.appName(f"marketspark-{args.job}")
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    job(spark, args.tables).write.mode("overwrite").parquet(args.output)
+    job(spark, args.tables, **kept).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

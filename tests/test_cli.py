@@ -19,3 +19,15 @@ def test_run_writes_parquet(spark, small_tables, tmp_path):
     out = str(tmp_path / "out")
     main(["avg_price", small_tables, out])
     assert spark.read.parquet(out).count() == analytics.avg_price(spark, small_tables).count()
+
+
+def test_store_is_kept_between_runs(spark, small_tables, tmp_path):
+    store, outs = str(tmp_path / "store"), [str(tmp_path / "one"), str(tmp_path / "two")]
+    for out in outs:
+        main(["changed_quotes_stream", small_tables, out, "--store", store])
+    first, second = (spark.read.parquet(out) for out in outs)
+    assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+    landed = spark.read.parquet(f"{small_tables}/quote_payloads.parquet")
+    assert spark.read.parquet(f"{store}/staged").count() <= landed.count()  # staged once
+    with pytest.raises(SystemExit):
+        main(["avg_price", small_tables, outs[0], "--store", store])
