@@ -1,8 +1,9 @@
 """Token ids of whole texts by a public tokenizer file, each distinct word encoded once per worker.
 
-Both supported kinds of file split a text at white space before they merge
-anything, so the ids of a text are those of its words in order.  Most words
-of a corpus repeat; a worker keeps the ids of the words it has met.
+Both supported kinds of file split a text at white space, and letters from
+punctuation and digits, before they merge anything, so the ids of a text are
+those of these pieces in order.  Most pieces of a corpus repeat; a worker keeps
+the ids of those it has met.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from marketspark.llm.words import Words, distinct, span_keys, spread_runs
 # White space beyond ASCII: next to a space it can join the same piece.
 OTHER_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 KEPT_WORDS = 800_000
+# Kinds of bytes: letters 1, other printable marks 2, the apostrophe 3 (it can belong to the letters after it).
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x21:0x7F] = 2
+_KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+_KIND[ord("'")] = 3
 
 _OPEN: dict[str, Encoder] = {}
 
@@ -26,17 +32,23 @@ _OPEN: dict[str, Encoder] = {}
 class Encoder:
     """Encodes batches of texts with the tokenizer file at ``path``.
 
-    A piece is a word with the white space before it.  ``kept`` bounds the
-    number of pieces whose ids a worker remembers; when it is reached the
-    memory starts anew.  Pieces are known by 64-bit keys.
+    A piece is a run of letters or of other characters of a word, the first
+    with the white space before it.  ``kept`` bounds the number of pieces whose
+    ids a worker remembers; when it is reached the memory starts anew.  Pieces
+    are known by 64-bit keys, which ignore case if the file does.
     """
 
+    splits_words = True
+    ignores_case = False
+
     def __init__(self, path: str, kept: int = KEPT_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.kept, self.known = kept, {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -49,11 +61,15 @@ class Encoder:
         n = len(words.bounds) - 1
         ends = np.zeros(len(words.data) + 1, bool)
         ends[words.end] = ends[words.bounds] = True
+        if self.splits_words:
+            kind = _KIND[words.data]
+            before, after = kind[:-1], kind[1:]
+            ends[1:-1] |= ((before == 1) & (after > 1)) | ((before == 2) & (after == 1))
         cut = np.flatnonzero(ends)
         start, end = cut[:-1], cut[1:]
         of_text = np.searchsorted(start, words.bounds)
         odd = pc.match_substring_regex(texts.fill_null(""), OTHER_SPACE).to_numpy(zero_copy_only=False)
-        keys = span_keys(words.data, start, end)
+        keys = span_keys(words.data, start, end, fold=self.ignores_case)
         codes, at = distinct(keys)
         names = keys[at].tolist()
         known = self.known

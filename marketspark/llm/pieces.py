@@ -31,6 +31,8 @@ _OPEN: dict[str, PieceEncoder] = {}
 class PieceEncoder(Encoder):
     """Encodes and decodes with the SentencePiece model file at ``path`` (merging kind, with byte fallback)."""
 
+    splits_words = False
+
     def __init__(self, path: str, kept: int = KEPT_WORDS):
         from sentencepiece import SentencePieceProcessor
 
