@@ -1,78 +1,36 @@
 """Column expressions for cleaning landed text: HTML cells, numbers, dates.
 
-All helpers return JVM-side Column expressions, so they stay inside
-whole-stage code generation; none of them calls Python per row.
+The helpers return JVM-side Column expressions, so they stay inside
+whole-stage code generation.  Only HTML character references are decoded in
+Python, a batch of cells at a time.
 """
 
 from __future__ import annotations
 
-import html.entities
+import html
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 # Java regex fragments.  (?U) makes \s match every Unicode white-space
 # character (U+3000, U+00A0, newlines, ...), which plain trim() misses.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _TAG = r"(?s)<[^>]*>"
-_ENTITY_TOKENS = r"(&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]{0,31};|[^&]+|&)"
 
-# Named character references: the HTML 4 set from the Python standard
-# library's table, plus &apos;.  (The full HTML5 list has over 2,000 names; a
-# literal map that large would dominate the analysis of every page plan.)
-_NAMED_ENTITIES = {"&" + name + ";": chr(code) for name, code in html.entities.name2codepoint.items()}
-_NAMED_ENTITIES["&apos;"] = "'"
-_named_map: Column | None = None
 
-
-def _sql_text(text: str) -> str:
-    """A SQL string literal for ``text``, every non-alphanumeric character as a \\u escape."""
-    units = text.encode("utf-16-be")
-    out = []
-    for i in range(0, len(units), 2):
-        code = int.from_bytes(units[i:i + 2], "big")
-        ch = chr(code)
-        out.append(ch if ch.isascii() and ch.isalnum() else f"\\u{code:04x}")
-    return "'" + "".join(out) + "'"
-
-
-def _entity_map() -> Column:
-    """The named references as one SQL map literal (a single expression to parse)."""
-    global _named_map
-    if _named_map is None:
-        pairs = ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in sorted(_NAMED_ENTITIES.items()))
-        _named_map = F.expr(f"map({pairs})")
-    return _named_map
-
-
-def _code_point_text(n: Column) -> Column:
-    """The character of code point ``n``; U+FFFD for null, surrogate or out-of-range."""
-    valid = (n >= 1) & (n <= 0x10FFFF) & ~n.between(0xD800, 0xDFFF)
-    as_text = F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
-    return F.when(valid, as_text).otherwise(F.lit("�"))
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode named (``&nbsp;``) and numeric (``&#12288;``, ``&#x3000;``) references.
-
-    The text is split into entity tokens and plain runs with one regex; only
-    tokens shaped like a reference are looked up.  Unknown names stay as they are.
-    """
-
-    def decode_token(t: Column) -> Column:
-        body_len = F.length(t)
-        dec = t.substr(F.lit(3), body_len - 3).cast("int")
-        hexa = F.conv(t.substr(F.lit(4), body_len - 4), 16, 10).cast("int")
-        return (
-            F.when(~t.startswith("&") | ~t.endswith(";"), t)
-            .when(t.rlike("^&#[0-9]+;$"), _code_point_text(dec))
-            .when(t.rlike("^&#[xX]"), _code_point_text(hexa))
-            .otherwise(F.coalesce(F.element_at(_entity_map(), t), t))
-        )
-
-    tokens = F.regexp_extract_all(text, F.lit(_ENTITY_TOKENS), 1)
-    decoded = F.array_join(F.transform(tokens, decode_token), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+@F.arrow_udf(ArrayType(StringType()))
+def decode_entities(texts: pa.Array) -> pa.Array:
+    """Arrays of texts with all HTML character references decoded, also those without a semicolon."""
+    flat = texts.flatten()
+    marked = pc.match_substring(flat, "&").fill_null(False)
+    decoded = [html.unescape(t) for t in flat.filter(marked).to_pylist()]
+    flat = pc.replace_with_mask(flat, marked, pa.array(decoded, flat.type))
+    ends = np.cumsum(pc.list_value_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), flat, mask=texts.is_null())
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -93,9 +51,10 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def cell_text(raw_html: Column) -> Column:
-    """Visible text of an HTML fragment: tags removed, entities decoded, edges trimmed."""
-    return strip_unicode(decode_entities(F.regexp_replace(raw_html, _TAG, "")))
+def cell_texts(raw_html: Column) -> Column:
+    """Visible texts of an array of HTML fragments: tags removed, entities decoded, edges trimmed."""
+    plain = F.transform(raw_html, lambda c: F.regexp_replace(c, _TAG, ""))
+    return F.transform(decode_entities(plain), strip_unicode)
 
 
 # Numbers -----------------------------------------------------------------

@@ -205,12 +205,14 @@ def volume_class_all_days(
 ) -> DataFrame:
     """:func:`volume_class` for every stock on every open day of ``year``.
 
-    Ranks come from one rolling pass over each stock's bars; a stock
-    without a bar on an open day gets class 0 and no rank.
+    Ranks come from one rolling pass over each stock's bars of the year and
+    the ``n - 1`` before it; a stock without a bar on an open day gets class 0
+    and no rank.
     """
     start, end = year_range(year)
     days = _date_array(open_dates(calendar, start, end))
-    b = distinct_bars(bars.where(F.col("date") <= F.to_date(F.lit(end))))
+    before = latest_bars(bars, f"{year - 1:04d}-12-31", n - 1).select(STOCK, "date", "volume")
+    b = distinct_bars(bars.where(F.year("date") == year)).select(STOCK, "date", "volume").unionByName(before)
     ranks = (
         with_volume_rank(b, n)
         .where(F.col("date") >= F.to_date(F.lit(start)))

@@ -15,7 +15,7 @@ from marketspark import schemas
 from marketspark.operators.changes import drop_unchanged, order_slices
 from marketspark.operators.indicators import candle_trend, moving_averages
 from marketspark.plans import analytics, inputs
-from marketspark.session import run_dir, shared_dir
+from marketspark.session import run_dir, stored
 from marketspark.sinks import storage
 from marketspark.sources import history, pages, quotes
 from marketspark.sources.tables import read_table
@@ -57,13 +57,12 @@ def history_quotes(spark: SparkSession, tables: str, elements: DataFrame | None
 
 
 def parsed_elements(spark: SparkSession, tables: str) -> DataFrame:
-    """History elements parsed once into the shared checkpoint folder.
+    """History elements parsed once into a table in the shared checkpoint folder.
 
     Rejects, candidates and change detection (which reads the rows twice)
     all start from it, and a lost executor resumes from it.
     """
-    shared_dir(spark)
-    return history.history_elements(inputs.history_payloads(spark, tables)).checkpoint()
+    return stored(history.history_elements(inputs.history_payloads(spark, tables)), "history-elements")
 
 
 def daily_history_load(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
@@ -82,10 +81,13 @@ def history_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_history_upsert(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
-    """Merge parsed history into a bar table keyed by stock and date; a new snapshot."""
-    base = location or run_dir(spark, "history_bars")
+    """Merge parsed history into a bar table keyed by stock and date; a new snapshot.
+
+    With the same ``location`` the next run merges into the snapshot of this one.
+    """
+    base = os.path.join(location or run_dir(spark, "history"), "history_bars")
     candidates = history.history_candidates(inputs.history_payloads(spark, tables))
-    path = storage.upsert_bars(spark, candidates, base)
+    path = storage.upsert_bars(spark, candidates, base, storage.latest_snapshot(spark, base))
     return spark.read.parquet(path)
 
 

@@ -8,6 +8,7 @@ bars) are written as a new snapshot folder next to the previous one.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -64,8 +65,16 @@ def read_calendar(spark: SparkSession, location: str) -> DataFrame:
 
 
 def new_snapshot(location: str) -> str:
-    """Path of a new snapshot folder under ``location``."""
-    return os.path.join(location, f"snapshot-{uuid.uuid4().hex[:12]}")
+    """Path of a new snapshot folder under ``location``; names sort by time."""
+    now = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(location, f"snapshot-{now}-{uuid.uuid4().hex[:6]}")
+
+
+def latest_snapshot(spark: SparkSession, location: str) -> str | None:
+    """The newest completely written snapshot under ``location``, None without one."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(location, "snapshot-*", "_SUCCESS"))
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
 def refresh_moving_averages(bars: DataFrame, stock_codes: list[str] | None, location: str) -> str:

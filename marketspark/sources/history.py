@@ -118,13 +118,16 @@ def history_candidates(payloads: DataFrame) -> DataFrame:
 def backfill_manifest(watchlist: DataFrame, payloads: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Every watched stock and month in range, with landed payload counts and a data flag.
 
-    Output: ``stock_code, month, payloads, has_data``.  The per-(stock,
-    month) counts are aggregated first (map-side combined), then joined to
-    the watchlist grid; stocks never landed still get a row per month.
+    Output: ``stock_code, month, payloads, has_data``.  Only bodies of watched
+    stocks and months in range are parsed.  The per-(stock, month) counts are
+    aggregated first (map-side combined), then joined to the watchlist grid;
+    stocks never landed still get a row per month.
     """
-    months = F.sequence(F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month)), F.expr("INTERVAL 1 MONTH"))
-    grid = watchlist.select("stock_code").distinct().select("stock_code", F.explode(months).alias("month"))
-    per_seq = payloads.groupBy("stock_code", "month", "seq").agg(F.max(has_data(F.col("body"))).alias("_has"))
+    first, last = F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month))
+    watched = watchlist.select("stock_code").distinct()
+    grid = watched.select("stock_code", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    wanted = payloads.where(F.col("month").between(first, last)).join(watched, "stock_code", "left_semi")
+    per_seq = wanted.groupBy("stock_code", "month", "seq").agg(F.max(has_data(F.col("body"))).alias("_has"))
     landed = per_seq.groupBy("stock_code", "month").agg(
         F.count(F.lit(1)).alias("payloads"), F.max("_has").alias("has_data")
     )

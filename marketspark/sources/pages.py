@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.joins import small_side
-from marketspark.functions.text import cell_text, month_day_date, strip_unicode
+from marketspark.functions.text import cell_texts, month_day_date, strip_unicode
 
 _TABLE = r"(?is)<table\b[^>]*>.*?(?:</table\s*>|$)"
 _TABLE_OPEN = r"(?is)^<table\b[^>]*>"
@@ -70,7 +70,7 @@ def page_table_rows(pages: DataFrame, source: str | Column | None = None) -> Dat
         "table_no",
         "table_class",
         F.col("row_no").cast("int").alias("row_no"),
-        F.transform(F.regexp_extract_all("row_html", F.lit(_CELL), 1), cell_text).alias("cells"),
+        cell_texts(F.regexp_extract_all("row_html", F.lit(_CELL), 1)).alias("cells"),
     )
 
 

@@ -45,19 +45,3 @@ def read_table(
 
 def read_bars(spark: SparkSession, location: str, name: str = "ta_bars") -> DataFrame:
     return read_table(spark, location, name, schemas.BARS)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    Large inputs already scan in many partitions and pass through untouched
-    (no shuffle).  A small landed file stored as a single row group would
-    otherwise be parsed by one task while the other cores idle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if scanned < cores else df

@@ -44,6 +44,26 @@ def test_daily_history_upsert_is_idempotent(spark, tables, tmp_path):
     assert_same_rows(rows_of(spark.read.parquet(again), cols), expected)
 
 
+def test_store_is_kept_between_runs(spark, small_tables, tmp_path):
+    # Half of the history lands before the first run, the rest before the second.
+    payloads = spark.read.parquet(os.path.join(small_tables, "history_payloads.parquet"))
+    tables, store = tmp_path / "tables", str(tmp_path / "store")
+    tables.mkdir()
+    for name in os.listdir(small_tables):
+        if name != "history_payloads.parquet":
+            (tables / name).symlink_to(os.path.join(small_tables, name))
+    for turn in (0, 1):
+        payloads.where(F.col("seq") % 2 == turn).write.mode("overwrite").parquet(str(tables / "history_payloads.parquet"))
+        got = loads.daily_history_upsert(spark, str(tables), store)
+    cols = list(loads.storage.MERGED_BAR_COLUMNS)
+    assert_same_rows(rows_of(got, cols), [tuple(r[c] for c in cols) for r in brute.history_upsert(small_tables).values()])
+
+    loads.daily_history_load(spark, small_tables, store)
+    streams.live_quote_ingest(spark, small_tables, store)
+    stored = streams.avg_price_quotes(spark, small_tables, store)
+    assert_same_rows(rows_of(stored), rows_of(streams.avg_price_quotes(spark, small_tables)))
+
+
 def test_backfill_manifest(spark, tables):
     got = rows_of(loads.backfill_manifest(spark, tables))
     payloads = brute.load(tables, "history_payloads").drop_duplicates("seq")

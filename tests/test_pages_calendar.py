@@ -101,7 +101,7 @@ def test_listing_section_markers(spark, cells0, expected):
 def test_cell_text_cleaning(spark):
     # Markup made up for the test: entities, unclosed tags, full-width and no-break spaces.
     html = ("<table class='t'><tr><th>h</th><td>&nbsp;1月2日&#12288;</td><td><b> 股票 <b>&amp;&#x41;</td>"
-            "<td>\n  a  b 　</td><td></td></tr><tr></tr></table>")
+            "<td>\n  a  b 　</td><td></td><td>&lpar;1&ampx&nbsp</td></tr><tr></tr></table>")
     page = spark.createDataFrame([(7, html)], "page_id long, html string")
     got = [tuple(r.cells) for r in pages.page_table_rows(page, "p").orderBy("row_no").collect()]
-    assert got == [("1月2日", "股票 &A", "a  b", ""), ()]
+    assert got == [("1月2日", "股票 &A", "a  b", "", "(1&x"), ()]
