@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm import language, line_dedup, near_dedup, packing, quality, queries
-from marketspark.llm.order import stored
+from marketspark.session import stored
 
 MIN_QUALITY = 0.5
 

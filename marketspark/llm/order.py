@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.session import run_dir
+from marketspark.session import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition above, row in the partition below
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written under the shared folder and read back, so later steps never redo its work."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def part_offsets(spark: SparkSession, parts: DataFrame) -> DataFrame:
     """Sum of ``size`` over all lower ``part`` values, one row per part, marked for broadcast.
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.llm.encode import append_id, encoder
-from marketspark.llm.order import stored
 from marketspark.llm.words import blocks
+from marketspark.session import stored
 
 GROUP = 1000
 
