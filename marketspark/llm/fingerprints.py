@@ -3,7 +3,8 @@
 A run of ``WINDOW`` words is a closed syncmer if its smallest word (by hash) is
 its first or last.  Whether a run is chosen depends on its own words alone, not
 on what surrounds it, so shared passages choose the same anchors wherever they
-stand.  A fingerprint holds the ``SIZE`` smallest anchor hashes of a text.
+stand.  Six or seven words can be without one; all their runs are then chosen.
+A fingerprint holds the ``SIZE`` smallest anchor hashes of a text.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ def _hashes(text: Column) -> Column:
 
 
 def _starts(words: Column, window: int) -> Column:
-    """Positions of the chosen runs; a text shorter than a run is chosen whole."""
+    """Positions of the chosen runs: all if none is closed; a text shorter than a run is chosen whole."""
     last = F.size(words) - window
+    runs = F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
 
     def closed(i: Column) -> Column:
         run = [F.get(words, i + j) for j in range(window)]
@@ -38,7 +40,7 @@ def _starts(words: Column, window: int) -> Column:
         return (run[0] <= F.least(inner, run[-1])) | (run[-1] <= F.least(inner, run[0]))
 
     return (
-        F.when(last > 0, F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), closed))
+        F.when(last > 0, _with(F.filter(runs, closed), lambda some: F.when(F.size(some) > 0, some).otherwise(runs)))
         .when(F.size(words) > 0, F.array(F.lit(0)))
         .otherwise(F.array().cast("array<int>"))
     )
