@@ -4,7 +4,9 @@ A run of ``WINDOW`` words is a closed syncmer if its smallest word (by hash) is
 its first or last.  Whether a run is chosen depends on its own words alone, not
 on what surrounds it, so shared passages choose the same anchors wherever they
 stand.  Six or seven words can be without one; all their runs are then chosen.
-A fingerprint holds the ``SIZE`` smallest anchor hashes of a text.
+A fingerprint holds the ``SIZE`` smallest anchor hashes of a text, enough to
+estimate how alike two whole texts are.  A passage that long texts share is
+found by ``shared``, which compares all anchors.
 """
 
 from __future__ import annotations
@@ -56,13 +58,32 @@ def anchors(text: Column, window: int = WINDOW) -> Column:
     )
 
 
+def shared(found: Column, keys: Column) -> Column:
+    """First word positions, in order, of the distinct anchors in ``found`` whose hash is also in ``keys``.
+
+    Both sides are sorted together, so the cost grows little faster than their length.
+    """
+    other = F.transform(F.array_distinct(keys), lambda key: F.struct(key.alias("key"), F.lit(-1).alias("at")))
+    own = F.transform(found, lambda x: F.struct(x["key"].alias("key"), x["at"].alias("at")))
+
+    def met(both: Column) -> Column:
+        def follows(x: Column, i: Column) -> Column:
+            before = F.get(both, i - 1)
+            return (x["at"] >= 0) & (before["at"] < 0) & (before["key"] == x["key"])
+
+        return F.transform(F.filter(both, follows), lambda x: x["at"])
+
+    return F.sort_array(_with(F.sort_array(F.concat(other, own)), met))
+
+
+def smallest(keys: Column, size: int = SIZE) -> Column:
+    """The ``size`` smallest distinct hashes of an array, in order."""
+    return F.slice(F.sort_array(F.array_distinct(keys)), 1, size)
+
+
 def sketch(text: Column, window: int = WINDOW, size: int = SIZE) -> Column:
     """The ``size`` smallest distinct anchor hashes in order; empty for null texts and texts without words."""
-    keys = _with(
-        _hashes(text),
-        lambda words: F.transform(_starts(words, window), lambda i: F.xxhash64(F.slice(words, i + 1, window))),
-    )
-    return F.slice(F.sort_array(F.array_distinct(keys)), 1, size)
+    return smallest(anchors(text, window)["key"], size)
 
 
 def fingerprint(sketched: Column) -> Column:
