@@ -26,6 +26,7 @@ CHAIN = 128  # words labelled together; longer texts are several chains
 SAMPLE_TEXTS = 600  # training spans of each language, at most about twice as many
 SPAN = 30  # words of a training span
 STEPS = 60
+CELLS = 1 << 22  # chains x places x languages that training holds at once
 
 
 @dataclass
@@ -60,10 +61,13 @@ def _scores(buckets: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.n
     return np.add.reduceat(padded[buckets], first, axis=0)
 
 
-def forward_backward(scores: np.ndarray, length: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    scores: np.ndarray, length: np.ndarray, moves: np.ndarray, count_moves: bool = False
+) -> tuple[np.ndarray, np.ndarray | None]:
     """(probability of each label at each place, expected moves) of chains padded to the same length.
 
     ``scores`` has chains x places x labels; places from ``length`` on are padding.
+    The moves are summed over all chains with ``count_moves``, else None.
     """
     chains, places, labels = scores.shape
     emit = np.exp(scores - scores.max(2, keepdims=True))
@@ -78,12 +82,12 @@ def forward_backward(scores: np.ndarray, length: np.ndarray, moves: np.ndarray)
         back[:, t] = np.where((length > t + 1)[:, None], now / now.sum(1, keepdims=True), 1)
     label = ahead * back
     label /= label.sum(2, keepdims=True)
-    pair = ahead[:, :-1, :, None] * step * (back * emit)[:, 1:, None, :] if chains * places < 200_000 else None
-    if pair is None:
-        return label, np.zeros((labels, labels))
-    pair = pair / pair.sum((2, 3), keepdims=True)
-    inside = (np.arange(1, places) < length[:, None])[:, :, None, None]
-    return label, (pair * inside).sum((0, 1))
+    if not count_moves:
+        return label, None
+    before, after = ahead[:, :-1].reshape(-1, labels), (back * emit)[:, 1:].reshape(-1, labels)
+    inside = (np.arange(1, places) < length[:, None]).ravel()
+    share = inside / ((before @ step) * after).sum(1)
+    return label, step * (before.T @ (after * share[:, None]))
 
 
 def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Tagger | None:
@@ -106,6 +110,7 @@ def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Ta
     start = np.cumsum(length) - length
     place = np.arange(len(words)) - start[chain_of]
     k, places = len(languages), int(length.max())
+    at_once = max(1, CELLS // (k * places))
     truth = label[text_of]
     seen = np.zeros((k, k))
     joined = chain_of[1:] == chain_of[:-1]
@@ -117,13 +122,19 @@ def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Ta
     buckets_real, owner = buckets[real], owner[real]
     memory = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(moves), np.zeros_like(moves)]
     for turn in range(1, steps + 1):
-        scores = np.zeros((len(length), places, k))
-        scores[chain_of, place] = _scores(buckets, first, weights)[codes]
-        expected, moved = forward_backward(scores, length, moves)
-        error = -expected[chain_of, place]
-        error[np.arange(len(truth)), truth] += 1
-        for j in range(k):
-            slope[:, j] = np.bincount(codes, error[:, j], len(at))
+        word_scores = _scores(buckets, first, weights)
+        slope[:], moved = 0, np.zeros((k, k))
+        for low in range(0, len(length), at_once):
+            some = slice(start[low], start[low] + length[low : low + at_once].sum())
+            spot = chain_of[some] - low, place[some]
+            scores = np.zeros((len(length[low : low + at_once]), places, k))
+            scores[spot] = word_scores[codes[some]]
+            expected, part = forward_backward(scores, length[low : low + at_once], moves, count_moves=True)
+            moved += part
+            error = -expected[spot]
+            error[np.arange(len(error)), truth[some]] += 1
+            for j in range(k):
+                slope[:, j] += np.bincount(codes[some], error[:, j], len(at))
         up = np.stack([np.bincount(buckets_real, slope[owner, j], BUCKETS) for j in range(k)], 1) / len(words)
         for value, gradient, (m, v) in (
             (weights, up - 1e-5 * weights, memory[:2]), (moves, (seen - moved) / len(words) - 1e-5 * moves, memory[2:])
