@@ -148,19 +148,19 @@ def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Ta
 def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
     """Learn from ``text`` and non-null ``lang`` of ``docs``; None if no row has both.
 
-    The driver gets one span of ``SPAN`` words from about ``sample_texts`` texts
-    of each language (twice that at most), chosen by hashes over all rows.
+    The driver gets one span of ``SPAN`` words from about ``sample_texts`` distinct
+    texts of each language (twice that at most), chosen by hashes over all rows.
     """
     labelled = docs.where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().collect()
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()
     words = F.split(F.trim("text"), r"\s+")
     spans = []
     for lang, count in counts:
-        chosen = (F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < int(min(1, sample_texts / count) * (1 << 30)))
+        chosen = (F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < int(min(1, sample_texts / max(count, 1)) * (1 << 30)))
         start = F.pmod(F.xxhash64("text"), F.greatest(F.size(words) - SPAN, F.lit(1))).cast("int") + 1
         span = F.array_join(F.slice(words, start, SPAN), " ")
-        rows = labelled.where((F.col("lang") == lang) & chosen).select(span.alias("span")).limit(2 * sample_texts)
-        spans += [(lang, r.span) for r in rows.collect()]
+        found = labelled.where((F.col("lang") == lang) & chosen).select(span.alias("span")).distinct()
+        spans += [(lang, r.span) for r in found.orderBy(F.xxhash64("span"), "span").limit(2 * sample_texts).collect()]
     return train(sorted(spans))
 
 
