@@ -20,7 +20,7 @@ MIN_QUALITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty or without any letter."""
+    """Drop documents without a letter and those in none of the languages that ``docs`` are labelled with."""
     label = language.labeller(language.fit(docs.where(~queries.held_out())))
     found = docs.withColumn("_language", label("text"))
     return found.where(F.col("_language.lang_pred") != language.UNKNOWN).select(*docs.columns)

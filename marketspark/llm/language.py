@@ -5,6 +5,9 @@ its edges are its affixes) and from the word itself as a lexicon entry.
 Learned transitions tie neighbouring words together, so text that switches
 language is labelled word by word, by forward-backward.  A text's language is
 the one with the largest expected share of its words.
+
+These shares only compare the learned languages: a text in another language can
+have a high one.  ``familiarity`` tells such texts by their runs of letters.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ CHAIN = 128  # words labelled together; longer texts are several chains
 SAMPLE_TEXTS = 600  # training spans of each language, at most about twice as many
 SPAN = 30  # words of a training span
 STEPS = 60
+# A run of letters is familiar if this share of a language's training spans has it, and two of them if there
+# are 20 or more: a few wrongly labelled texts do not make their language a learned one.
+COMMON = 0.01
+# Texts in a learned language, short ones too, are far above this; texts in another script are near 0.
+MIN_FAMILIARITY = 0.5
 CELLS = 1 << 22  # chains x places x languages that training holds at once
 
 
@@ -34,6 +42,7 @@ class Tagger:
     languages: list[str]
     weights: np.ndarray  # BUCKETS x languages
     moves: np.ndarray  # languages x languages
+    familiar: np.ndarray  # runs of three letter bytes
 
 
 def word_features(words: Words, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +65,16 @@ def word_features(words: Words, keys: np.ndarray, at: np.ndarray) -> tuple[np.nd
     return found.ravel(), first * 5
 
 
+def letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(three neighbouring bytes of letters as a number, index of the text) for all such runs."""
+    data, bounds = text_bytes(pc.utf8_lower(texts))
+    letter = (data >= ord("a")) & (data <= ord("z")) | (data >= 128)
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = np.flatnonzero(letter[:-2] & letter[1:-1] & letter[2:] & (text_of[:-2] == text_of[2:]))
+    wide = data.astype(np.uint32)
+    return wide[at] | wide[at + 1] << np.uint32(8) | wide[at + 2] << np.uint32(16), text_of[at]
+
+
 def _scores(buckets: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
     padded = np.vstack([weights, np.zeros((1, weights.shape[1]), weights.dtype)])
     return np.add.reduceat(padded[buckets], first, axis=0)
@@ -142,7 +161,14 @@ def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Ta
             m += 0.1 * (gradient - m)
             v += 0.01 * (gradient**2 - v)
             value += 0.05 * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-8)
-    return Tagger(languages, weights, moves)
+    runs, run_text = letter_runs(texts)
+    once = np.unique(runs.astype(np.int64) << 32 | run_text)
+    runs, number = once >> 32, label[once & 0xFFFFFFFF]
+    familiar = []
+    for j, spans_of in enumerate(np.bincount(label, minlength=k)):
+        found, having = np.unique(runs[number == j], return_counts=True)
+        familiar.append(found[having >= max(COMMON * spans_of, min(2, spans_of / 10))])
+    return Tagger(languages, weights, moves, np.unique(np.concatenate(familiar)))
 
 
 def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
@@ -190,11 +216,20 @@ def label_texts(model: Tagger, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return total.argmax(1), total.max(1) / np.maximum(count, 1)
 
 
+def familiarity(model: Tagger, texts: pa.Array) -> np.ndarray:
+    """The share of each text's runs of letters that the learned languages use; 1 without such a run."""
+    known = np.zeros(1 << 24, bool)
+    known[model.familiar] = True
+    runs, text_of = letter_runs(texts)
+    hits = np.bincount(text_of, known[runs], len(texts))
+    return (hits + 1) / (np.bincount(text_of, minlength=len(texts)) + 1)
+
+
 def labeller(model: Tagger | None) -> Callable[[Column], Column]:
     """A column function from a text to ``lang_pred`` and ``score`` (0 to 1).
 
-    Null texts, texts without a letter, and all texts of a model that learned
-    nothing are ``und`` with score 0.
+    Null texts, texts without a letter, texts in none of the learned languages,
+    and all texts of a model that learned nothing are ``und`` with score 0.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -210,6 +245,7 @@ def labeller(model: Tagger | None) -> Callable[[Column], Column]:
                 number, score = np.zeros(to - at, np.int64), np.zeros(to - at)
             else:
                 number, score = label_texts(model, texts.slice(at, to - at))
+                known[at:to] &= familiarity(model, texts.slice(at, to - at)) >= MIN_FAMILIARITY
             names += [model.languages[i] if k else UNKNOWN for i, k in zip(number, known[at:to], strict=True)]
             scores.append(np.where(known[at:to], np.clip(score, 0, 1), 0))
             at = to
