@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from marketspark.llm import language, line_dedup, near_dedup, packing, quality, queries
 from marketspark.session import stored
 
-MIN_QUALITY = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a letter and those in none of the languages that ``docs`` are labelled with."""
@@ -27,11 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that are more likely of low than of high quality."""
+    """Drop documents that are not predicted to be of high quality."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     measured = stored(docs.select("doc_id", quality.text_statistics("text").alias("features")), "statistics")
     score = quality.scorer(queries.quality_model(measured, labels))
-    poor = measured.where(score("features") < MIN_QUALITY).select("doc_id")
+    poor = measured.where(score("features") < queries.MIN_QUALITY).select("doc_id")
     return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from marketspark.llm import language, line_dedup, near_dedup, packing, pieces, quality, sharding, token_files, vector_search
 from marketspark.session import run_dir, stored
 
+MIN_QUALITY = 0.7  # lowest score of a document that counts as good
+
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
@@ -73,7 +75,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = stored(docs, "statistics")
     model = quality_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.scorer(model)("features").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
