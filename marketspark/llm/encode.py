@@ -3,7 +3,7 @@
 Both supported kinds of file split a text at white space, and letters from
 punctuation and digits, before they merge anything, so the ids of a text are
 those of these pieces in order.  Most pieces of a corpus repeat; a worker keeps
-the ids of those it has met.
+the ids of those it has met, as sorted keys and one pool of ids (about 30 bytes a piece).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from marketspark.llm.words import Words, distinct, span_keys, spread_runs
 
 # White space beyond ASCII: next to a space it can join the same piece.
 OTHER_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-KEPT_WORDS = 800_000
+KEPT_WORDS = 3_000_000
 # Kinds of bytes: letters 1, other printable marks 2, the apostrophe 3 (it can belong to the letters after it).
 _KIND = np.zeros(256, np.uint8)
 _KIND[0x21:0x7F] = 2
@@ -29,6 +29,34 @@ _KIND[ord("'")] = 3
 _OPEN: dict[str, Encoder] = {}
 
 
+class Memory:
+    """The ids of known pieces: sorted 64-bit keys, and where each piece's ids lie in one pool."""
+
+    def __init__(self):
+        self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.size, self.pool = np.zeros(0, np.int32), np.zeros(0, np.uint32)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Positions of the (sorted) ``keys`` that are not known."""
+        at = np.searchsorted(self.keys, keys)
+        found = np.zeros(len(keys), bool)
+        inside = at < len(self.keys)
+        found[inside] = self.keys[at[inside]] == keys[inside]
+        return np.flatnonzero(~found)
+
+    def add(self, keys: np.ndarray, ids: list[bytes]) -> None:
+        """Remember the ids (little-endian unsigned 32-bit) of new, sorted ``keys``."""
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        where = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, where, keys)
+        self.at = np.insert(self.at, where, len(self.pool) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, where, size)
+        self.pool = np.concatenate([self.pool, np.frombuffer(b"".join(ids), "<u4")])
+
+
 class Encoder:
     """Encodes batches of texts with the tokenizer file at ``path``.
 
@@ -49,7 +77,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.kept, self.known = kept, {}
+        self.kept, self.known = kept, Memory()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -71,20 +99,21 @@ class Encoder:
         odd = pc.match_substring_regex(texts.fill_null(""), OTHER_SPACE).to_numpy(zero_copy_only=False)
         keys = span_keys(words.data, start, end, fold=self.ignores_case)
         codes, at = distinct(keys)
-        names = keys[at].tolist()
+        order = np.argsort(keys[at])
+        at, rank = at[order], np.empty(len(at), np.int64)
+        rank[order] = np.arange(len(at))
+        names = keys[at]
+        new = self.known.missing(names)
+        if len(self.known) + len(new) > self.kept:
+            self.known, new = Memory(), np.arange(len(names))
+        if len(new):
+            raw = words.data.tobytes()
+            spans = zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)
+            self.known.add(names[new], self._ids([raw[s:e].decode("utf-8", "replace") for s, e in spans]))
         known = self.known
-        new = [i for i, k in enumerate(names) if k not in known]
-        if len(known) + len(new) > self.kept:
-            known = self.known = {}
-            new = range(len(names))
-        raw = words.data.tobytes()
-        pieces = [raw[s:e].decode("utf-8", "replace") for s, e in zip(start[at[new]], end[at[new]], strict=True)]
-        known.update(zip((names[i] for i in new), self._ids(pieces), strict=True))
-        ids = [known[k] for k in names]
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        pool = np.frombuffer(b"".join(ids), "<u4")
-        count = size[codes]
-        flat = pool[spread_runs((np.cumsum(size) - size)[codes], count)]
+        place = np.searchsorted(known.keys, names)[rank[codes]]
+        count = known.size[place].astype(np.int64)
+        flat = known.pool[spread_runs(known.at[place], count)]
         bounds = np.concatenate([[0], np.cumsum(count)])[of_text]
         if not odd.any():
             return flat, bounds

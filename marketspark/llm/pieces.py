@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketspark.llm.encode import KEPT_WORDS, Encoder
+from marketspark.llm.encode import KEPT_WORDS, Encoder, Memory
 from marketspark.llm.words import blocks, spread_runs
 
 MARK = "▁"  # stands for a space in pieces
@@ -38,7 +38,7 @@ class PieceEncoder(Encoder):
 
         model = SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
-        self.kept, self.known, self.size = kept, {}, size
+        self.kept, self.known, self.size = kept, Memory(), size
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.name = {i: model.id_to_piece(i) for i in plain}
         self.worth = {self.name[i]: (model.get_score(i), i) for i in plain}
