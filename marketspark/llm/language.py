@@ -157,7 +157,7 @@ def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Ta
         up = np.stack([np.bincount(buckets_real, slope[owner, j], BUCKETS) for j in range(k)], 1) / len(words)
         for value, gradient, (m, v) in (
             (weights, up - 1e-5 * weights, memory[:2]), (moves, (seen - moved) / len(words) - 1e-5 * moves, memory[2:])
-        ):
+        ):
             m += 0.1 * (gradient - m)
             v += 0.01 * (gradient**2 - v)
             value += 0.05 * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-8)

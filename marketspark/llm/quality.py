@@ -25,12 +25,12 @@ PRIOR_WORDS, PRIOR_BYTES = 20, 120
 FEATURES = [
     "words", "word_length", "upper", "digits", "non_ascii", "line_breaks", "commas_stops", "loud_marks",
     "other_marks", "distinct_words", "distinct_pairs", "repeats", "short_words",
-]
+]
 
 _KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "non_ascii": bytes(range(128, 256)),
     "line_breaks": b"\n", "commas_stops": b",.;:'\"", "loud_marks": b"!?", "other_marks": b"|#*=+<>{}[]()/\\@_~^%$&-",
-}
+}
 
 
 def _distinct_share(text_of: np.ndarray, keys: np.ndarray, texts: int) -> np.ndarray:

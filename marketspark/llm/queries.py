@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import language, line_dedup, near_dedup, packing, pieces, quality, sharding, token_files, vector_search
+from marketspark.llm import alignment, byte_pairs, filter_audit, language, line_dedup, near_dedup, packing
+from marketspark.llm import pieces, quality, sharding, token_files, vector_search
 from marketspark.session import run_dir, stored
 
 MIN_QUALITY = 0.7  # lowest score of a document that counts as good
@@ -107,3 +108,29 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     finite = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     scaled = vectors.where(finite).select("vec_id", F.transform("x", lambda v: F.floor(v * 64)).alias("vector"))
     return vector_search.top_k(scaled, F.col("vec_id") % 20 == 0, k=20)
+
+
+def filter_order_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove, alone and after one another, in each of their 120 orders, per language."""
+    docs = documents(spark, tables)
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    cells = filter_audit.failure_cells(docs, filter_audit.text_filters(F.col("text")), "E", labels)
+    return filter_audit.audit_orders(cells, "ABCDE")
+
+
+def byte_pair_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document by the ranks of a byte-level vocabulary, decode it again, and digest both."""
+    found = byte_pairs.encode_documents(documents(spark, tables), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_token_statistics(spark: SparkSession, tables: str) -> DataFrame:
+    """Link the tokens of a byte-level and a SentencePiece tokenizer in every document and count the links corpus-wide."""
+    return alignment.link_statistics(
+        documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
