@@ -29,7 +29,8 @@ from marketspark.llm.encode import KEPT_WORDS, Encoder, Memory
 from marketspark.llm.words import blocks, spread_runs, text_bytes
 from marketspark.session import stored
 
-PAGE_LINKS = 4_000_000  # distinct links of documents that close a page; one long document may exceed that
+BLOCK = 1 << 19  # text bytes aligned at once
+PAGE_LINKS = 1_000_000  # distinct links of documents that close a page; one long document may exceed that
 GUARD = "\x01"  # a character that no piece of a model holds, so nothing merges across it
 
 _OPEN: dict[tuple[str, str], Aligner] = {}
@@ -199,7 +200,7 @@ def aligned_groups(docs: DataFrame, a: str, b: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(a, b)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK):
             out, at = tool.align(block.column("text")).written(tool.decimals)
             raw = out.tobytes().decode("ascii")
             names = [raw[low : max(low, high - 1)] for low, high in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
@@ -241,7 +242,7 @@ def link_pages(docs: DataFrame, a: str, b: str) -> DataFrame:
         kinds = {"page": pa.int64(), "groups_sha256": pa.list_(pa.string()), "places": pa.binary(), "times": pa.binary()}
         order = [part.split()[0] for part in PAGE_SCHEMA.split(", ")]
         schema = pa.schema([(name, kinds.get(name, pa.list_(pa.int64()))) for name in order])
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK):
             found = tool.align(block.column("text"))
             text, pair, times = found.links()
             n = block.num_rows
@@ -257,7 +258,7 @@ def link_pages(docs: DataFrame, a: str, b: str) -> DataFrame:
                 "groups_sha256": [hashlib.sha256(characters[low : high - 1]).hexdigest() if high > low else "" for low, high in spans],
                 "n_pairs": np.bincount(text, minlength=n),
             }
-            parts.append((columns, pair, times))
+            parts.append((columns, pair, times.astype(np.uint32)))
             held += len(pair)
             if held >= PAGE_LINKS:
                 yield pa.RecordBatch.from_pylist([_page(number, parts)], schema)

@@ -20,6 +20,7 @@ from marketspark.llm.words import Words, distinct, span_keys, spread_runs
 # White space beyond ASCII: next to a space it can join the same piece.
 OTHER_SPACE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 KEPT_WORDS = 3_000_000
+ASKED = 4096  # pieces given to a library at once, which takes about 2 kB for each
 # Kinds of bytes: letters 1, other printable marks 2, the apostrophe 3 (it can belong to the letters after it).
 _KIND = np.zeros(256, np.uint8)
 _KIND[0x21:0x7F] = 2
@@ -108,8 +109,9 @@ class Encoder:
             self.known, new = Memory(), np.arange(len(names))
         if len(new):
             raw = words.data.tobytes()
-            spans = zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)
-            self.known.add(names[new], self._ids([raw[s:e].decode("utf-8", "replace") for s, e in spans]))
+            pieces = [raw[s:e].decode("utf-8", "replace") for s, e in zip(start[at[new]].tolist(), end[at[new]].tolist(), strict=True)]
+            found = [self._ids(pieces[n : n + ASKED]) for n in range(0, len(pieces), ASKED)]
+            self.known.add(names[new], [ids for some in found for ids in some])
         known = self.known
         place = np.searchsorted(known.keys, names)[rank[codes]]
         count = known.size[place].astype(np.int64)
