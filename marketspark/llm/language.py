@@ -18,13 +18,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.llm.words import BLOCK_BYTES, Words, distinct, spread_runs, text_bytes
+from marketspark.llm.words import Words, distinct, spread_runs, text_bytes
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16  # weights for each language
+BLOCK = 1 << 20  # text bytes labelled at once
 CHAIN = 128  # words labelled together; longer texts are several chains
 SAMPLE_TEXTS = 600  # training spans of each language, at most about twice as many
 SPAN = 30  # words of a training span
@@ -34,6 +35,7 @@ STEPS = 60
 COMMON = 0.01
 # Texts in a learned language, short ones too, are far above this; texts in another script are near 0.
 MIN_FAMILIARITY = 0.5
+WORDS_AT_ONCE = 10_000  # distinct words whose features are held at once
 CELLS = 1 << 22  # chains x places x languages that training holds at once
 
 
@@ -174,20 +176,24 @@ def train(spans: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> Ta
 def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Tagger | None:
     """Learn from ``text`` and non-null ``lang`` of ``docs``; None if no row has both.
 
+    Repeated texts count once; null languages and texts are left out.
+
     The driver gets one span of ``SPAN`` words from about ``sample_texts`` distinct
     texts of each language (twice that at most), chosen by hashes over all rows.
     """
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()
+    if not counts:
+        return None
+    # A language's limit on the hash of a text lets about sample_texts of its texts through.
+    limit = F.create_map(*(F.lit(x) for lang, n in counts for x in (lang, int(min(1, sample_texts / max(n, 1)) * (1 << 30)))))
+    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < limit[F.col("lang")])
     words = F.split(F.trim("text"), r"\s+")
-    spans = []
-    for lang, count in counts:
-        chosen = (F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < int(min(1, sample_texts / max(count, 1)) * (1 << 30)))
-        start = F.pmod(F.xxhash64("text"), F.greatest(F.size(words) - SPAN, F.lit(1))).cast("int") + 1
-        span = F.array_join(F.slice(words, start, SPAN), " ")
-        found = labelled.where((F.col("lang") == lang) & chosen).select(span.alias("span")).distinct()
-        spans += [(lang, r.span) for r in found.orderBy(F.xxhash64("span"), "span").limit(2 * sample_texts).collect()]
-    return train(sorted(spans))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.size(words) - SPAN, F.lit(1))).cast("int") + 1
+    spans = chosen.select("lang", F.array_join(F.slice(words, start, SPAN), " ").alias("span")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("span"), "span"))
+    spans = spans.withColumn("place", place).where(F.col("place") <= 2 * sample_texts)
+    return train(sorted((r.lang, r.span) for r in spans.collect()))
 
 
 def label_texts(model: Tagger, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +204,8 @@ def label_texts(model: Tagger, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
         return np.zeros(n, np.int64), np.zeros(n)
     keys = words.keys()
     codes, at = distinct(keys)
-    scores = _scores(*word_features(words, keys, at), model.weights)[codes]
+    parts = np.split(at, range(WORDS_AT_ONCE, len(at), WORDS_AT_ONCE))
+    scores = np.concatenate([_scores(*word_features(words, keys, part), model.weights) for part in parts])[codes]
     count = np.diff(words.first)
     chains = -(-count // CHAIN)
     number = spread_runs(np.zeros(n, np.int64), chains)
@@ -226,30 +233,28 @@ def familiarity(model: Tagger, texts: pa.Array) -> np.ndarray:
 
 
 def labeller(model: Tagger | None) -> Callable[[Column], Column]:
-    """A column function from a text to ``lang_pred`` and ``score`` (0 to 1).
+    """A column function from a text to ``lang_pred``, ``score`` and ``familiar`` (both 0 to 1).
 
-    Null texts, texts without a letter, texts in none of the learned languages,
-    and all texts of a model that learned nothing are ``und`` with score 0.
+    Every text with a letter gets a learned language; null texts, texts without a
+    letter, and all texts of a model that learned nothing are ``und`` with score 0.
+    ``familiar`` is low for texts in none of the learned languages (see
+    :func:`familiarity`); it is 1 where nothing was learned.
     """
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiar double")
     def label(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         _, bounds = text_bytes(texts)
-        known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        names, scores, at = [], [], 0
+        known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & (model is not None)
+        number, score, familiar = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.ones(len(texts))
+        at = 0 if model else len(texts)
         while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK_BYTES, "right")) - 1)
-            if model is None:
-                known[at:to] = False
-                number, score = np.zeros(to - at, np.int64), np.zeros(to - at)
-            else:
-                number, score = label_texts(model, texts.slice(at, to - at))
-                known[at:to] &= familiarity(model, texts.slice(at, to - at)) >= MIN_FAMILIARITY
-            names += [model.languages[i] if k else UNKNOWN for i, k in zip(number, known[at:to], strict=True)]
-            scores.append(np.where(known[at:to], np.clip(score, 0, 1), 0))
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK, "right")) - 1)
+            number[at:to], score[at:to] = label_texts(model, texts.slice(at, to - at))
+            familiar[at:to] = familiarity(model, texts.slice(at, to - at))
             at = to
-        found = np.concatenate(scores) if scores else np.zeros(0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(found)], ["lang_pred", "score"])
+        names = [model.languages[i] if k else UNKNOWN for i, k in zip(number, known, strict=True)]
+        columns = [pa.array(names, pa.string()), pa.array(np.where(known, np.clip(score, 0, 1), 0)), pa.array(familiar)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiar"])
 
     return label

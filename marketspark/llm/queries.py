@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Name the language of every document, learning from those that are not held out."""
     docs = documents(spark, tables)
     label = language.labeller(language.fit(docs.where(~held_out())))
-    return docs.select("doc_id", held_out().alias("held_out"), label("text").alias("found")).select("doc_id", "held_out", "found.*")
+    return docs.select("doc_id", held_out().alias("held_out"), label("text").alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
