@@ -1,7 +1,10 @@
 """A training corpus from raw documents: filter, deduplicate and pack.
 
 Each stage takes the documents that the one before kept and is written as
-Parquet before the next begins, so a failed run resumes from the last table.
+Parquet before the next begins, so a lost executor never costs an earlier stage.
+Null texts and texts without a letter go in the first stage; rows that repeat a
+document are near duplicates of it; an empty table gives no sequences.  Where
+nothing is labelled, the filters that learn from labels keep every document.
 
     corpus_pipeline.run(spark, "/data/tables").write.parquet("/data/packed")
 """
@@ -18,19 +21,24 @@ from marketspark.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a letter and those in none of the languages that ``docs`` are labelled with."""
-    label = language.labeller(language.fit(docs.where(~queries.held_out())))
-    found = docs.withColumn("_language", label("text"))
-    return found.where(F.col("_language.lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents without a letter and those in none of the languages that ``docs`` are labelled with.
+
+    Without labels nothing is known of languages, and all documents stay.
+    """
+    model = language.fit(docs.where(~queries.held_out()))
+    if model is None:
+        return docs
+    found = F.col("_language")
+    known = (found.lang_pred != language.UNKNOWN) & (found.familiar >= language.MIN_FAMILIARITY)
+    return docs.withColumn("_language", language.labeller(model)("text")).where(known).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are not predicted to be of high quality."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
-    measured = stored(docs.select("doc_id", quality.text_statistics("text").alias("features")), "statistics")
-    score = quality.scorer(queries.quality_model(measured, labels))
-    poor = measured.where(score("features") < queries.MIN_QUALITY).select("doc_id")
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    measured = stored(docs.withColumn("features", quality.text_statistics("text")), "statistics")
+    score = quality.scorer(queries.quality_model(measured.select("doc_id", "features"), labels))
+    return measured.where(score("features") >= queries.MIN_QUALITY).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
