@@ -109,13 +109,36 @@ def month_day_date(text: Column, year: Column) -> Column:
     return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def json_body(body: Column, fields: str) -> Column:
+    """``body`` parsed as one JSON object with ``fields``: a struct for :func:`json_value` and :func:`not_json`.
+
+    The parser stops after the first value, so a body is parsed as the only
+    element of an array with a field after it, and text behind it is an error.
+    A text that begins with a bracket gets a mark, so that it isn't taken for
+    the array or object that it spells.
+    """
+    kind = f"struct<body: array<struct<{fields}>>, after: int, _corrupt_record: string>"
+    return F.from_json(_framed(body), kind, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+
+
+def _framed(body: Column) -> Column:
+    marked = F.regexp_replace(body, r'"(\s*[\[{])', '"\ufffd$1')
+    return F.concat(F.lit('{"body":['), marked, F.lit('],"after":1}'))
+
+
+def json_value(parsed: Column) -> Column:
+    """The object that :func:`json_body` found, null without one."""
+    return F.get(parsed["body"], 0)
+
+
 def not_json(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is not one JSON value; ``parsed`` is what ``from_json`` made of it.
+    """True when ``body`` is not one JSON value; ``parsed`` is what :func:`json_body` made of it.
 
     Valid JSON of another shape than asked for also counts as corrupt there, so
-    such bodies are parsed once more.  The parser stops after the first value:
-    text after a closing bracket is found by the body's last character.
+    such bodies are parsed once more.
     """
-    corrupt = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-    trailing = body.rlike(r"^\s*[\[{]") & ~body.rlike(r"[\]}]\s*$")
-    return F.coalesce(trailing | (corrupt & F.try_parse_json(body).isNull()), F.lit(True))
+    clean = parsed["_corrupt_record"].isNull() & (parsed["after"] == 1) & (F.size(parsed["body"]) == 1)
+    other = F.try_parse_json(_framed(body))
+    part = lambda path, kind="variant": F.try_variant_get(other, path, kind)
+    one = (part("$.after", "int") == 1) & part("$.body[0]").isNotNull() & part("$.body[1]").isNull()
+    return ~(F.coalesce(clean, F.lit(False)) | F.coalesce(one, F.lit(False)))

@@ -62,7 +62,7 @@ def drop_unchanged(
     return joined.where(~F.col("_record").eqNullSafe(previous)).select(*df.columns)
 
 
-def order_slices(df: DataFrame, order_col: str, slices: int = 64) -> Column:
+def order_slices(df: DataFrame, order_col: str, slices: int) -> Column:
     """An ordered slice number for :func:`drop_unchanged`, from quantiles of ``order_col``.
 
     The ``slices - 1`` cut points are approximate quantiles of the whole
@@ -77,3 +77,15 @@ def order_slices(df: DataFrame, order_col: str, slices: int = 64) -> Column:
         return F.lit(0)
     bounds = F.array(*[F.lit(c) for c in cuts])
     return F.size(F.filter(bounds, lambda b: b <= F.col(order_col)))
+
+
+SLICE_ROWS = 1_000_000
+
+
+def changed_rows(
+    stored: DataFrame, value_cols: Sequence[str], order_cols: Sequence[str], key: str = "stock_code"
+) -> DataFrame:
+    """:func:`drop_unchanged` over stored rows, in as many slices as their number asks for."""
+    slices = -(-stored.count() // SLICE_ROWS)
+    bucket = order_slices(stored, order_cols[0], slices) if slices > 1 else None
+    return drop_unchanged(stored, value_cols, order_cols, key, bucket)

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from marketspark import schemas
-from marketspark.operators.changes import drop_unchanged, order_slices
+from marketspark.operators.changes import changed_rows
 from marketspark.operators.indicators import candle_trend, moving_averages
 from marketspark.plans import analytics, inputs
 from marketspark.session import run_dir, stored
@@ -45,14 +45,12 @@ def security_master_load(spark: SparkSession, tables: str, location: str | None
 def history_quotes(spark: SparkSession, tables: str, elements: DataFrame | None = None) -> DataFrame:
     """Parsed history rows with records equal to the stock's previous one dropped.
 
-    Arrival order is split into slices by quantiles of ``seq``, so a stock
-    with a large share of the payloads is compared across many tasks.
+    Arrival order is split into slices as the number of rows asks for, so a
+    stock with a large share of the payloads is compared across many tasks.
     """
     if elements is None:
         elements = parsed_elements(spark, tables)
-    candidates = history.candidates_of(elements)
-    slices = order_slices(read_table(spark, tables, "history_payloads"), "seq")
-    kept = drop_unchanged(candidates, schemas.QUOTE_RECORD_COLUMNS, ["seq", "position"], bucket=slices)
+    kept = changed_rows(history.candidates_of(elements), schemas.QUOTE_RECORD_COLUMNS, ["seq", "position"])
     return kept.select(*history.HISTORY_ROW_COLUMNS)
 
 

@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.functions.text import evaluate_once, integer_text, not_json, roc_date, safe_number
+from marketspark.functions.text import evaluate_once, integer_text, json_body, json_value, not_json, roc_date, safe_number
 
-_HISTORY_JSON = "struct<data: array<string>, _corrupt_record: string>"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_FIELDS = "data: array<string>"
 
 HISTORY_ROW_COLUMNS = (
     "stock_code", "date", "time", "volume", "turnover", "open", "high", "low", "close", "change",
@@ -30,14 +29,14 @@ def cell(i: int) -> Column:
 
 def parsed_history(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``_json`` (the parsed body) and ``_bad_json``."""
-    parsed = evaluate_once(payloads, _json=F.from_json("body", _HISTORY_JSON, _JSON_OPTIONS))
+    parsed = evaluate_once(payloads, _json=json_body(F.col("body"), _FIELDS))
     return parsed.withColumn("_bad_json", not_json(F.col("body"), F.col("_json")))
 
 
 def has_data(body: Column) -> Column:
     """True when ``body`` is JSON with a non-empty ``data`` array."""
-    data = F.from_json(body, _HISTORY_JSON, _JSON_OPTIONS)
-    return F.coalesce(~not_json(body, data) & (F.size(data.data) > 0), F.lit(False))
+    parsed = json_body(body, _FIELDS)
+    return F.coalesce(~not_json(body, parsed) & (F.size(json_value(parsed).data) > 0), F.lit(False))
 
 
 def history_elements(payloads: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def history_elements(payloads: DataFrame) -> DataFrame:
     parsed = parsed_history(payloads)
     entries = F.when(
         F.col("_bad_json"), F.array(F.lit(None).cast("string"))
-    ).otherwise(F.col("_json.data"))
+    ).otherwise(json_value(F.col("_json")).data)
     elements = parsed.select(
         "seq", "stock_code", "month", "_bad_json",
         F.posexplode(entries).alias("position", "_element"),

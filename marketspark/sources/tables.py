@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketspark import schemas
@@ -45,3 +46,10 @@ def read_table(
 
 def read_bars(spark: SparkSession, location: str, name: str = "ta_bars") -> DataFrame:
     return read_table(spark, location, name, schemas.BARS)
+
+
+def unread_payloads(payloads: DataFrame, last_seq: int | None) -> tuple[DataFrame, int | None]:
+    """(payloads that arrived after ``last_seq``, the last ``seq`` among them); (none, None) if there are no new ones."""
+    new = payloads if last_seq is None else payloads.where(F.col("seq") > last_seq)
+    upto = new.agg(F.max("seq")).first()[0]
+    return new.where(F.col("seq") <= F.lit(upto)), upto

@@ -28,6 +28,6 @@ def test_store_is_kept_between_runs(spark, small_tables, tmp_path):
     first, second = (spark.read.parquet(out) for out in outs)
     assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
     landed = spark.read.parquet(f"{small_tables}/quote_payloads.parquet")
-    assert spark.read.parquet(f"{store}/staged").count() <= landed.count()  # staged once
+    assert spark.read.parquet(f"{store}/batch-*/rows").count() == landed.count()  # taken once
     with pytest.raises(SystemExit):
         main(["avg_price", small_tables, outs[0], "--store", store])

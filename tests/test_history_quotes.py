@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import brute
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, rows_of
 from marketspark.operators.changes import drop_unchanged
 from marketspark.plans import loads, streams
+from marketspark.sinks import change_log
 from marketspark.sources import history, quotes
 from marketspark.streaming import quotes as live
 
@@ -58,8 +60,7 @@ def test_store_is_kept_between_runs(spark, small_tables, tmp_path):
     cols = list(loads.storage.MERGED_BAR_COLUMNS)
     assert_same_rows(rows_of(got, cols), [tuple(r[c] for c in cols) for r in brute.history_upsert(small_tables).values()])
 
-    loads.daily_history_load(spark, small_tables, store)
-    streams.live_quote_ingest(spark, small_tables, store)
+    streams.market_store_update(spark, small_tables, store)
     stored = streams.avg_price_quotes(spark, small_tables, store)
     assert_same_rows(rows_of(stored), rows_of(streams.avg_price_quotes(spark, small_tables)))
 
@@ -187,3 +188,67 @@ def test_malformed_payloads(spark):
         "seq long, stock_code string, fetched_at timestamp_ntz, body string")
     assert {(r.seq, r.reason) for r in quotes.quote_rejects(polls).collect()} == {(1, "bad_volume"), (3, "empty")}
     assert [(r.seq, r.trade_count) for r in quotes.quote_snapshots(polls).collect()] == [(2, None)]
+
+
+def test_only_the_first_message_and_real_arrays_count(spark):
+    # Bodies made up for the test.
+    quote = '{"c":"1","z":"5","y":"4","tv":"3"}'
+    text = quote.replace('"', '\\"')
+    bodies = {
+        '{"msgArray":[%s,"x"]}' % quote: None, '{"msgArray":[%s,[1]]}' % quote: None, ' {"msgArray":[%s]} \n' % quote: None,
+        '{"msgArray":["x",%s]}' % quote: "empty", '{"msgArray":"[%s]"}' % text: "empty", '{"msgArray":["%s"]}' % text: "empty",
+        '{"msgArray":5}': "empty", "12": "empty", '"[]"': "empty", '{"msgArray":[%s,[1,' % quote: "bad_json", "": "bad_json",
+        '{"msgArray":[%s]} x]' % quote: "bad_json", '{"msgArray":[%s]}{"a":1}' % quote: "bad_json",
+        '{"msgArray":[%s]} }' % quote: "bad_json", '{"msgArray":[%s]},{}' % quote: "bad_json",
+    }
+    rows = [(i, "1101", dt.datetime(2025, 12, 1, 9), body) for i, body in enumerate(bodies)]
+    polls = spark.createDataFrame(rows, "seq long, stock_code string, fetched_at timestamp_ntz, body string")
+    found = {r.seq: (r.reject_reason, r.last_price) for r in quotes.typed_quotes(polls).collect()}
+    assert {i: reason for i, (reason, _) in found.items()} == dict(enumerate(bodies.values()))
+    assert all(price == 5 for reason, price in found.values() if reason is None)
+    cells = '["113/01/02","1,000","5","1","1","1","1","+0.5","7"]'
+    body = '{"data":[%s,"%s",5,null]}' % (cells, cells.replace('"', '\\"'))
+    months = spark.createDataFrame([(1, "1101", dt.date(2024, 1, 1), body)], "seq long, stock_code string, month date, body string")
+    assert {(r.position, r.reason) for r in history.history_rejects(months).collect()} == {(i, "cell_count") for i in (1, 2, 3)}
+
+
+def test_late_records_change_only_what_follows_them(spark, tmp_path):
+    rng = random.Random(7)
+    rows = [(i, rng.choice("ab"), rng.choice([1, 2]), None if rng.random() < 0.9 else "bad") for i in range(120)]
+    order = rng.sample(rows, len(rows))
+    schema = "seq long, stock_code string, value int, reject_reason string"
+    store = str(tmp_path / "log")
+    for n, at in enumerate(range(0, 120, 30)):
+        batch = order[at : at + 30] + order[:3]  # three landed again
+        for _ in range(2):  # the second time finds the batch finished
+            change_log.record_batch(spark.createDataFrame(batch, schema), store, n, ["value"], ["seq"])
+    want, last = [], {}
+    for seq, code, value, reason in rows:
+        if reason is None and last.get(code) != value:
+            want.append((seq, code, value))
+            last[code] = value
+    assert sorted(map(tuple, change_log.changed_records(spark, store, ["seq"]).collect())) == want
+
+
+def test_market_store_grows_over_runs(spark, small_tables, tmp_path):
+    tables, store = tmp_path / "tables", str(tmp_path / "store")
+    tables.mkdir()
+    landed = {name: spark.read.parquet(os.path.join(small_tables, f"{name}.parquet")) for name in ("history_payloads", "quote_payloads")}
+    for name in os.listdir(small_tables):
+        if name.split(".")[0] not in landed:
+            (tables / name).symlink_to(os.path.join(small_tables, name))
+    middle = {name: payloads.approxQuantile("seq", [0.4], 0.01)[0] for name, payloads in landed.items()}
+    for turn in (0, 1):
+        for name, payloads in landed.items():
+            part = payloads.where(F.col("seq") <= middle[name]) if turn == 0 else payloads
+            part.write.mode("overwrite").parquet(str(tables / f"{name}.parquet"))
+        got = streams.market_store_update(spark, str(tables), store)
+        # An interrupted run leaves rows without the record that commits them.
+        got.write.parquet(os.path.join(store, "live", f"batch-{10**18 + turn:019d}-cut", "rows"))
+    history_rows = brute.drop_unchanged(brute.history_candidates(small_tables), order=lambda r: (r["seq"], r["position"]))
+    cols = got.columns[1:]
+    want = [("daily", *(r[c] for c in cols)) for r in history_rows] + [("live", *(r[c] for c in cols)) for r in brute.live_ingest(small_tables)]
+    assert_same_rows(rows_of(got), want)
+    folders = os.listdir(os.path.join(store, "live"))
+    assert_same_rows(rows_of(streams.market_store_update(spark, str(tables), store)), want)
+    assert os.listdir(os.path.join(store, "live")) == folders
