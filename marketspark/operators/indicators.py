@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -214,3 +215,55 @@ def with_volume_rank(bars: DataFrame, n: int) -> DataFrame:
     before = F.collect_list("volume").over(w)
     larger = F.size(F.filter(before, lambda v: v > F.col("volume")))
     return bars.withColumn("volume_rank", (larger + 1).cast("int"))
+
+
+# KD values ------------------------------------------------------------------
+
+KD_BARS = 9
+KD_START = 50.0
+
+
+def with_kd_values(bars: DataFrame) -> DataFrame:
+    """``bars`` with K and D (``k_value``, ``d_value``) of the nine-bar stochastic, from the ninth bar on.
+
+    K takes a third of the close's place between the lowest low and highest
+    high of the last nine bars (50 when they are equal) and two thirds of the K
+    before it; D follows K likewise.  Both start from 50.  A bar with a null close
+    has neither, but its high and low count for later bars.
+
+    If there is a column ``known``, bars where it is true keep the values that
+    they have, and later bars go on from those.
+    """
+    last_nine = by_stock_date().rowsBetween(-(KD_BARS - 1), 0)
+    low, high = F.min("low").over(last_nine), F.max("high").over(last_nine)
+    place = F.when(high > low, 100 * (F.col("close") - low) / (high - low)).otherwise(F.lit(50.0))
+    full = (F.count(F.lit(1)).over(last_nine) == KD_BARS) & F.col("close").isNotNull()
+    known = F.col("known") if "known" in bars.columns else F.lit(False)
+    for name in ("k_value", "d_value"):
+        if name not in bars.columns:
+            bars = bars.withColumn(name, F.lit(None).cast("double"))
+    ready = bars.withColumns({"_place": F.when(full, place), "_known": known})
+
+    def follow(stock: pa.Table) -> pa.Table:
+        stock = stock.sort_by("date")
+        columns = (stock[name].to_pylist() for name in ("_place", "_known", "k_value", "d_value"))
+        k = d = KD_START
+        found_k, found_d = [], []
+        for at, is_known, old_k, old_d in zip(*columns, strict=True):
+            if is_known:
+                found_k.append(old_k)
+                found_d.append(old_d)
+                k, d = (k if old_k is None else old_k), (d if old_d is None else old_d)
+            elif at is None:
+                found_k.append(None)
+                found_d.append(None)
+            else:
+                k = (2 * k + at) / 3
+                d = (2 * d + k) / 3
+                found_k.append(k)
+                found_d.append(d)
+        for name, values in (("k_value", found_k), ("d_value", found_d)):
+            stock = stock.set_column(stock.column_names.index(name), name, pa.array(values, pa.float64()))
+        return stock.drop_columns(["_place", "_known"])
+
+    return ready.groupBy(STOCK).applyInArrow(follow, bars.schema)

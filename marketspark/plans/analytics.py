@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from marketspark.functions import sql as sqlfn
 from marketspark.operators import bars as bar_ops
 from marketspark.operators import calendar as cal_ops
+from marketspark.operators import checks
 from marketspark.operators import indicators as ind
 from marketspark.operators import screens
 from marketspark.plans import inputs
-from marketspark.sources import pages
+from marketspark.sources import history, pages
 from marketspark.sources.tables import read_table
 
 # Pages and calendar ---------------------------------------------------------
@@ -214,6 +215,25 @@ def top_holding_candles(spark: SparkSession, tables: str) -> DataFrame:
 # SQL functions ----------------------------------------------------------------
 
 
+def signal_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How closes moved 5, 10 and 20 bars after each signal, compared with all bars."""
+    row = inputs.thresholds(spark, tables).where("compare_with = 20").select("very_high").first()
+    flagged = checks.signal_flags(inputs.bars(spark, tables), inputs.calendar(spark, tables), row[0] if row else None)
+    return checks.later_returns(flagged)
+
+
+def bar_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Stocks and days on which parsed history and vendor bars differ or one or both have no bar."""
+    parsed = history.history_candidates(inputs.history_payloads(spark, tables))
+    return checks.reconcile_bars(parsed, inputs.raw_bars(spark, tables), inputs.calendar(spark, tables))
+
+
+def sql_procedures(spark: SparkSession, tables: str) -> DataFrame:
+    """The five trading days up to each KD crossing of 2025, by three SQL table functions in one statement."""
+    sqlfn.register_sql_procedures(spark, inputs.raw_bars(spark, tables), inputs.calendar(spark, tables))
+    return sqlfn.days_before_crosses(spark, "2025-01-01", "2025-12-31")
+
+
 def sql_avg_price(spark: SparkSession, tables: str) -> DataFrame:
     """Average price over 2023 through the session SQL scalar function, called per stock."""
     sqlfn.register_sql_functions(spark, inputs.raw_bars(spark, tables))

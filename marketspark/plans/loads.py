@@ -11,14 +11,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+
 from marketspark import schemas
 from marketspark.operators.changes import changed_rows
-from marketspark.operators.indicators import candle_trend, moving_averages
+from marketspark.operators.indicators import candle_trend, moving_averages, with_kd_values
 from marketspark.plans import analytics, inputs
 from marketspark.session import run_dir, stored
-from marketspark.sinks import storage
+from marketspark.sinks import analysis_table, storage
+from marketspark.sinks.change_log import finished_batches
 from marketspark.sources import history, pages, quotes
-from marketspark.sources.tables import read_table
+from marketspark.sources.tables import read_table, unread_payloads
 
 HISTORY_START = "2019-01-01"
 HISTORY_LAST_MONTH = "2025-12-01"
@@ -292,6 +294,29 @@ def moving_average_refresh(spark: SparkSession, tables: str, location: str | Non
     return spark.read.schema(schemas.BARS).parquet(path)
 
 
+def kd_values(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
+    """K and D of every bar, computed from prices; a new snapshot of the bar table gets those it lacks."""
+    base = location or run_dir(spark, "bars")
+    prices = inputs.bars(spark, tables).select("stock_code", "date", "high", "low", "close")
+    fresh = stored(with_kd_values(prices).select("stock_code", "date", "k_value", "d_value"), "kd-values")
+    storage.fill_kd_values(inputs.raw_bars(spark, tables), fresh, base)
+    return fresh
+
+
+def analysis_table_build(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
+    """Merge newly landed history into the analysis bar table at ``location``, with averages, K and D.
+
+    A run takes the payloads whose ``seq`` follows that of earlier runs and works
+    out only the indicators that their days change.
+    """
+    base = location or run_dir(spark, "analysis")
+    done = finished_batches(spark, base, analysis_table.LAST)
+    new, upto = unread_payloads(inputs.history_payloads(spark, tables), max(done, default=None))
+    if upto is not None:
+        analysis_table.update_analysis_table(history.history_candidates(new), base, upto)
+    return analysis_table.read_analysis_table(spark, base)
+
+
 def _history_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Daily bars from the parsed history: one per stock and date (see the upsert)."""
     candidates = history.history_candidates(inputs.history_payloads(spark, tables))

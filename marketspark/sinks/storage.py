@@ -95,6 +95,17 @@ def refresh_moving_averages(bars: DataFrame, stock_codes: list[str] | None, loca
     return path
 
 
+def fill_kd_values(bars: DataFrame, computed: DataFrame, location: str) -> str:
+    """Write a new snapshot of ``bars`` with missing K and D taken from ``computed``; all else unchanged."""
+    fresh = computed.select(STOCK, "date", F.col("k_value").alias("_k"), F.col("d_value").alias("_d"))
+    filled = bars.join(fresh, [STOCK, "date"], "left").withColumns({
+        "k_value": F.coalesce("k_value", "_k"), "d_value": F.coalesce("d_value", "_d"),
+    })
+    path = new_snapshot(location)
+    filled.select(*schemas.BAR_COLUMNS).write.parquet(path)
+    return path
+
+
 MERGED_BAR_COLUMNS = (
     "stock_code", "date", "volume", "turnover", "open", "high", "low", "close", "change",
     "change_signed", "trade_count", "seq",
