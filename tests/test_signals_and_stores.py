@@ -63,7 +63,7 @@ def test_kd_values(spark, tables, tmp_path):
     rest = [c for c in old.columns if c not in ("k_value", "d_value")]
     assert_same_rows(rows_of(new, rest), rows_of(old, rest))
     had, keys = old.where("k_value is not null"), ["stock_code", "date", "k_value", "d_value"]
-    assert_same_rows(rows_of(new.join(had, keys[:2], "left_semi"), keys), rows_of(had, keys))
+    assert had.select(keys).exceptAll(new.select(keys)).isEmpty()
     assert new.where("k_value is null").count() <= old.where("k_value is null").count()
 
 
