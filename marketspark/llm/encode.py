@@ -69,6 +69,7 @@ class Encoder:
 
     splits_words = True
     ignores_case = False
+    whole_texts = OTHER_SPACE  # texts that hold one of these are encoded whole
 
     def __init__(self, path: str, kept: int = KEPT_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -97,7 +98,7 @@ class Encoder:
         cut = np.flatnonzero(ends)
         start, end = cut[:-1], cut[1:]
         of_text = np.searchsorted(start, words.bounds)
-        odd = pc.match_substring_regex(texts.fill_null(""), OTHER_SPACE).to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(texts.fill_null(""), self.whole_texts).to_numpy(zero_copy_only=False)
         keys = span_keys(words.data, start, end, fold=self.ignores_case)
         codes, at = distinct(keys)
         order = np.argsort(keys[at])

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.session import stored
+
 _BLANK = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,7 +58,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
         .groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs).drop("docs")
     )
-    # One row for each document and line to drop; Spark splits a key that most documents hold.
+    # Read from storage, the join stands alone, and Spark splits a key that most documents hold.
+    shared = stored(shared, "shared-lines")
     drops = (
         lines.join(shared, ["h1", "h2"]).where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id").agg(F.collect_set("at").alias("gone"))

@@ -23,21 +23,17 @@ def part_offsets(spark: SparkSession, parts: DataFrame) -> DataFrame:
     return F.broadcast(spark.createDataFrame(out, "part long, part_start long"))
 
 
-def number_rows(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with their 0-based global position by ``order`` in a new column ``row``.
+def number_rows(rows: DataFrame, *order: str, name: str = "row") -> DataFrame:
+    """``rows`` with their 0-based global position by ``order`` in the column ``name``, which is replaced if there is one.
 
     Pass only the columns needed later: they are sorted across the cluster and
     stored.  Nulls come first; rows equal in ``order`` follow each other.
     """
-    if "row" in rows.columns:
-        raise ValueError("rows already have a column named row")
+    kept = [c for c in rows.columns if c != name]
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = stored(placed.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    part = F.shiftright("row", _ROW_BITS)
-    sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
-    inside = F.col("row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (
-        placed.withColumn("part", part)
-        .join(part_offsets(rows.sparkSession, sizes), "part")
-        .select(*rows.columns, (inside + F.col("part_start")).alias("row"))
-    )
+    placed = stored(placed.select(F.struct(*kept).alias("kept"), F.monotonically_increasing_id().alias("at")), "numbered")
+    part = F.shiftright("at", _ROW_BITS).alias("part")
+    sizes = placed.groupBy(part).agg(F.count("*").alias("size"))
+    inside = F.col("at").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    found = placed.select("kept", inside.alias("inside"), part).join(part_offsets(rows.sparkSession, sizes), "part")
+    return found.select("kept.*", (F.col("inside") + F.col("part_start")).alias(name))

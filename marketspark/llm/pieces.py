@@ -10,7 +10,6 @@ equal length advance together; each distinct word is encoded once per worker.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketspark.llm.encode import KEPT_WORDS, Encoder, Memory
+from marketspark.llm.encode import KEPT_WORDS, OTHER_SPACE, Encoder, Memory
 from marketspark.llm.words import blocks, spread_runs
 
 MARK = "▁"  # stands for a space in pieces
 KEPT_PAIRS = 1_000_000
+ALONE = 32  # runs this many times longer than their number are encoded one by one
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _OPEN: dict[str, PieceEncoder] = {}
@@ -32,6 +32,7 @@ class PieceEncoder(Encoder):
     """Encodes and decodes with the SentencePiece model file at ``path`` (merging kind, with byte fallback)."""
 
     splits_words = False
+    whole_texts = OTHER_SPACE[:-1] + MARK + "]"  # a literal mark merges with the spaces beside it
 
     def __init__(self, path: str, kept: int = KEPT_WORDS):
         from sentencepiece import SentencePieceProcessor
@@ -44,9 +45,13 @@ class PieceEncoder(Encoder):
         self.worth = {self.name[i]: (model.get_score(i), i) for i in plain}
         self.byte = {int(model.id_to_piece(i)[3:-1], 16): i for i in range(size) if model.is_byte(i)}
         known = [i for i in plain if self._merged(self.name[i]) == [self.name[i]]]
+        self.id_of = {self.name[i]: i for i in known}
         hashes = np.array([self._hash(self.name[i]) for i in known], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(known, np.int64)[order]
+        beside = {ord(a) << 32 | ord(b) for i in known for a, b in zip(self.name[i], self.name[i][1:], strict=False)}
+        self.beside = np.array(sorted(beside), np.uint64)
+        self.byte_ids = np.array([self.byte.get(b, 0) for b in range(256)])
         self.longest = max(len(self.name[i]) for i in known)
         self.follows: dict[int, bool] = {}
         raw = [self.name[i].replace(MARK, " ").encode() if i in self.name else b"" for i in range(size)]
@@ -81,13 +86,33 @@ class PieceEncoder(Encoder):
         pairs, where = np.unique(before[~out] * self.size + piece[~out], return_inverse=True)
         if len(self.follows) > KEPT_PAIRS:
             self.follows = {}
-        for pair in pairs.tolist():
-            if pair not in self.follows:
-                a, b = self.name[pair // self.size], self.name[pair % self.size]
-                self.follows[pair] = self._merged(a + b) == [a, b]
-        out[~out] = np.array([self.follows[p] for p in pairs.tolist()], bool)[where]
+        out[~out] = np.array([self._apart(p) for p in pairs.tolist()], bool)[where]
         return out
 
+    def _apart(self, pair: int) -> bool:
+        if pair not in self.follows:
+            a, b = self.name[pair // self.size], self.name[pair % self.size]
+            self.follows[pair] = self._merged(a + b) == [a, b]
+        return self.follows[pair]
+
+    def _one_run(self, text: str) -> list[int]:
+        """The pieces of a single long run, found like those of :meth:`_viterbi` but character by character."""
+        last, step = [-1] * (len(text) + 1), [1] * (len(text) + 1)
+        for j in range(1, len(text) + 1):
+            for length in range(min(j, self.longest), 0, -1):
+                piece = self.id_of.get(text[j - length : j], self.size + ord(text[j - 1]) if length == 1 else None)
+                if piece is None:
+                    continue
+                before = last[j - length]
+                if j == length or max(before, piece) >= self.size or self._apart(before * self.size + piece):
+                    last[j], step[j] = piece, length
+                    break
+        out, end = [], len(text)
+        while end:
+            out.append(last[end])
+            end -= step[end]
+        return out[::-1]
+
     def _viterbi(self, chars: np.ndarray) -> np.ndarray:
         """Pieces of words of one length, from the last to the first, filled up with -1.
 
@@ -122,22 +147,38 @@ class PieceEncoder(Encoder):
         return out
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        groups, out = defaultdict(list), [b""] * len(texts)
-        texts = [t.replace(" ", MARK) for t in texts]
-        for n, text in enumerate(texts):
-            groups[len(text)].append(n)
-        for length, members in groups.items():
-            chunk = max(1, 200_000 // max(length, 1))
-            for at in range(0, len(members) if length else 0, chunk):
-                some = members[at : at + chunk]
-                chars = np.frombuffer("".join(texts[n] for n in some).encode("utf-32-le"), "<u4").reshape(-1, length)
-                found = self._viterbi(chars)[:, ::-1]
-                for n, row in zip(some, found, strict=True):
-                    ids = row[row >= 0]
-                    if (ids >= self.size).any():
-                        ids = np.array([x for i in ids.tolist() for x in ([i] if i < self.size else [self.byte[b] for b in chr(i - self.size).encode()])])
-                    out[n] = ids.astype("<u4").tobytes()
-        return out
+        chars = np.frombuffer("".join(texts).replace(" ", MARK).encode("utf-32-le"), "<u4").astype(np.uint64)
+        bounds = np.cumsum([0, *map(len, texts)])
+        pair = chars[:-1] << np.uint64(32) | chars[1:]
+        ends = np.ones(len(chars) + 1, bool)
+        ends[1:-1] = self.beside[np.minimum(np.searchsorted(self.beside, pair), len(self.beside) - 1)] != pair
+        ends[bounds] = True
+        ends = np.flatnonzero(ends)
+        start, length = ends[:-1], np.diff(ends)
+        runs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for size in np.unique(length).tolist():
+            same = np.flatnonzero(length == size)
+            if size > ALONE * len(same):
+                for run in same.tolist():
+                    found.append(np.array(self._one_run("".join(map(chr, chars[start[run] : start[run] + size].tolist())))))
+                    runs.append(np.full(len(found[-1]), run))
+                continue
+            for some in np.array_split(same, -(-len(same) * size // 200_000)):
+                ids = self._viterbi(chars[start[some][:, None] + np.arange(size)])[:, ::-1]
+                runs.append(np.repeat(some, (ids >= 0).sum(1)))
+                found.append(ids[ids >= 0])
+        runs, ids = np.concatenate(runs), np.concatenate(found)
+        order = np.argsort(runs, kind="stable")
+        runs, ids = runs[order], ids[order]
+        # A character without a piece becomes its UTF-8 bytes.
+        code = ids - self.size
+        taken = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
+        out = np.repeat(ids, taken)
+        raw = "".join(map(chr, code[code >= 0].tolist())).encode()
+        out[np.repeat(code >= 0, taken)] = self.byte_ids[np.frombuffer(raw, np.uint8)]
+        until = np.concatenate([[0], np.cumsum(taken)])[np.searchsorted(runs, np.searchsorted(start, bounds))].tolist()
+        data = out.astype("<u4").tobytes()
+        return [data[4 * low : 4 * high] for low, high in zip(until[:-1], until[1:], strict=True)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, the n + 1 bounds between texts); null and empty texts have none."""

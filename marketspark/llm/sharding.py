@@ -54,19 +54,20 @@ def shuffled_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Da
 
     Row counts of shards differ by one at most.  Equal or null keys keep their
     rows, each with a place of its own; an empty table stays empty.  Columns
-    named ``row``, ``shard`` or ``slot`` are refused.  Pass only the columns
+    named ``shard`` or ``slot`` are replaced, all others stay.  Pass only the columns
     needed: they are sorted by ``key`` across the cluster.
     """
-    numbered = number_rows(rows, key)
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    numbered = number_rows(rows.select(F.struct(*kept).alias("kept"), F.col(key).alias("key")), "key")
     total = numbered.count()
 
     @F.arrow_udf("long")
     def place(row: pa.Array) -> pa.Array:
         return pa.array(permute(row.to_numpy(zero_copy_only=False), total, seed))
 
-    placed = numbered.withColumn("place", place("row"))
+    placed = numbered.select("kept", place("row").alias("place"))
     return placed.select(
-        *rows.columns,
+        "kept.*",
         (F.col("place") % shards).cast("int").alias("shard"),
         F.expr(f"place div {shards}").alias("slot"),
     )
