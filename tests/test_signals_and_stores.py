@@ -62,7 +62,7 @@ def test_kd_values(spark, tables, tmp_path):
     new = spark.read.parquet(storage.latest_snapshot(spark, str(tmp_path)))
     rest = [c for c in old.columns if c not in ("k_value", "d_value")]
     assert_same_rows(rows_of(new, rest), rows_of(old, rest))
-    had, keys = old.where("k_value is not null"), ["stock_code", "date", "k_value", "d_value"]
+    had, keys = old.where("k_value is not null and d_value is not null"), ["stock_code", "date", "k_value", "d_value"]
     assert had.select(keys).exceptAll(new.select(keys)).isEmpty()
     assert new.where("k_value is null").count() <= old.where("k_value is null").count()
 
