@@ -4,7 +4,8 @@
     spark-submit --py-files marketspark.zip marketspark/__main__.py JOB TABLES OUTPUT
 
 ``JOB`` is a job function of :mod:`marketspark.plans.analytics`,
-:mod:`marketspark.plans.loads` or :mod:`marketspark.plans.streams`;
+:mod:`~marketspark.plans.loads`, :mod:`~marketspark.plans.streams` or
+:mod:`~marketspark.plans.reports`;
 ``TABLES`` the folder with the landed and vendor tables; ``OUTPUT`` the
 Parquet folder to (over)write with the job's result.  Load and stream jobs
 keep their tables and checkpoints under ``--store``, so the next run with the
@@ -18,11 +19,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from marketspark.plans import analytics, loads, streams
+from marketspark.plans import analytics, loads, reports, streams
 
 
 def job_named(name: str):
-    for module in (analytics, loads, streams):
+    for module in (analytics, loads, reports, streams):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_") and inspect.signature(fn).parameters.get("tables"):
             return fn

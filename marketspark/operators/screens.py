@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.joins import small_side
-from marketspark.operators.bars import STOCK, by_stock_date, distinct_bars, latest_bars, year_range
+from marketspark.operators.bars import STOCK, by_stock_date, date_between, distinct_bars, latest_bars, year_range
 from marketspark.operators.calendar import find_trading_days, is_open_day
 from marketspark.operators.indicators import (
     candle_trend_on,
@@ -212,7 +212,7 @@ def volume_class_all_days(
     start, end = year_range(year)
     days = _date_array(open_dates(calendar, start, end))
     before = latest_bars(bars, f"{year - 1:04d}-12-31", n - 1).select(STOCK, "date", "volume")
-    b = distinct_bars(bars.where(F.year("date") == year)).select(STOCK, "date", "volume").unionByName(before)
+    b = distinct_bars(bars.where(date_between(start, end))).select(STOCK, "date", "volume").unionByName(before)
     ranks = (
         with_volume_rank(b, n)
         .where(F.col("date") >= F.to_date(F.lit(start)))
@@ -237,13 +237,18 @@ def kd_cross_volume(
     """KD crossings with the volume class of the same stock and day.
 
     Both indicators are windows over the same per-stock ordering, so they
-    share one exchange and one sort.
+    share one exchange and one sort.  Volumes are ranked only among the last
+    ``n`` bars of each crossing.
     """
     e = F.to_date(F.lit(end))
     b = distinct_bars(bars.where(F.col("date") <= e))
+    crossed = with_kd_signal(b, low, high).withColumn(
+        "result", F.when(F.col("date") >= F.to_date(F.lit(start)), F.col("result"))
+    )
+    soon = F.count("result").over(by_stock_date().rowsBetween(0, n - 1))
     signals = (
-        with_volume_rank(with_kd_signal(b, low, high), n)
-        .where(F.col("date").between(F.to_date(F.lit(start)), e) & F.col("result").isNotNull())
+        with_volume_rank(crossed.withColumn("_soon", soon).where("_soon > 0"), n)
+        .where(F.col("result").isNotNull())
         .select(STOCK, "date", "result", "volume_rank")
     )
     cal = small_side(calendar.select("date", is_open_day(F.col("day_of_stock")).alias("_open")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketspark import schemas
 from marketspark.operators.changes import changed_rows
 from marketspark.operators.indicators import candle_trend, moving_averages, with_kd_values
+from marketspark.operators.screens import volume_class
 from marketspark.plans import analytics, inputs
 from marketspark.session import run_dir, stored
 from marketspark.sinks import analysis_table, storage
@@ -333,6 +334,12 @@ def moving_averages_history(spark: SparkSession, tables: str) -> DataFrame:
     return moving_averages(_history_bars(spark, tables))
 
 
+def volume_class_history_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Relative-volume class of every stock on 2025-12-10 over the parsed daily history (20 bars)."""
+    bars = stored(_history_bars(spark, tables).select("stock_code", "date", "volume"), "history-volumes")
+    return volume_class(bars, inputs.calendar(spark, tables), inputs.thresholds(spark, tables), 20, "2025-12-10")
+
+
 def quote_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Typed snapshots of every landed live-quote poll (no watchlist, calendar or change filter).
 

@@ -209,11 +209,15 @@ def listing_rejects(section: DataFrame) -> DataFrame:
 
 
 def security_master(section: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Securities from listing sections, flagged when among the fund's top holdings.
+    """Securities from listing sections, flagged when among the fund's top holdings; repeated codes stay."""
+    return placed_securities(section, holdings).drop("page_id", "row_no")
+
+
+def placed_securities(section: DataFrame, holdings: DataFrame) -> DataFrame:
+    """:func:`security_master` with each row's place on the pages (``page_id``, ``row_no``).
 
     ``holdings`` is the :func:`top_holdings` output: at most ten codes per
-    holdings page, so it is broadcast (after a row-count check).  Repeated
-    codes across pages stay.
+    holdings page, so it is broadcast (after a row-count check).
     """
     split = _split_code_name(section).where((F.size("cells") >= 5) & (F.size("_tokens") >= 2))
     top = small_side(holdings.select(F.col("stock_code").alias("_top")).distinct())
@@ -222,7 +226,9 @@ def security_master(section: DataFrame, holdings: DataFrame) -> DataFrame:
         F.get(F.col("_tokens"), 1).alias("name"),
         cell(3).alias("market"),
         cell(4).alias("category"),
+        "page_id",
+        "row_no",
     )
     return securities.join(top, securities["stock_code"] == top["_top"], "left").select(
-        "stock_code", "name", "market", "category", F.col("_top").isNotNull().alias("is_top_holding")
+        "stock_code", "name", "market", "category", F.col("_top").isNotNull().alias("is_top_holding"), "page_id", "row_no"
     )

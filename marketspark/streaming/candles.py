@@ -48,12 +48,12 @@ def merged_candles(parts: DataFrame) -> DataFrame:
     return candles.select(STOCK, "start", "open", "high", "low", "close", "volume", "polls", color)
 
 
-def record_candles(polls: DataFrame, store: str, quotes: Callable[[DataFrame], DataFrame]) -> None:
-    """Take all newly landed ``polls`` (a streaming frame) into the candle parts at ``store``, each file once."""
+def record_parts(polls: DataFrame, store: str, parts: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``parts`` of all newly landed ``polls`` (a streaming frame) under ``store``, each file once."""
 
     def take(batch: DataFrame, number: int) -> None:
         if number not in finished_batches(batch.sparkSession, store, PARTS):
-            candle_parts(quotes(batch)).write.parquet(os.path.join(new_batch(store, number), PARTS))
+            parts(batch).write.parquet(os.path.join(new_batch(store, number), PARTS))
 
     query = (
         polls.writeStream.foreachBatch(take).option("checkpointLocation", os.path.join(store, "checkpoint"))
@@ -64,9 +64,19 @@ def record_candles(polls: DataFrame, store: str, quotes: Callable[[DataFrame], D
         raise query.exception()
 
 
-def read_candles(spark: SparkSession, store: str) -> DataFrame:
-    """The candles of everything taken into ``store`` so far."""
+def read_parts(spark: SparkSession, store: str) -> DataFrame:
+    """All parts stored under ``store`` so far."""
     folders = finished_batches(spark, store, PARTS).values()
     if not folders:
-        raise ValueError(f"no candles are stored under {store}")
-    return merged_candles(spark.read.parquet(*(os.path.join(folder, PARTS) for folder in folders)))
+        raise ValueError(f"nothing is stored under {store}")
+    return spark.read.parquet(*(os.path.join(folder, PARTS) for folder in folders))
+
+
+def record_candles(polls: DataFrame, store: str, quotes: Callable[[DataFrame], DataFrame]) -> None:
+    """Take all newly landed ``polls`` (a streaming frame) into the candle parts at ``store``, each file once."""
+    record_parts(polls, store, lambda batch: candle_parts(quotes(batch)))
+
+
+def read_candles(spark: SparkSession, store: str) -> DataFrame:
+    """The candles of everything taken into ``store`` so far."""
+    return merged_candles(read_parts(spark, store))
