@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketspark import schemas
+from marketspark.functions.partitions import dealt
 from marketspark.operators.bars import STOCK
 from marketspark.operators.indicators import KD_BARS, with_kd_values, with_moving_averages
 from marketspark.schemas import MA_COLUMNS, MA_WINDOWS
@@ -31,12 +32,13 @@ def _readable() -> Column:
     return F.least(*(F.coalesce(name, F.lit(0.0)) for name in PRICES)) > 0
 
 
-def _recomputed(days: DataFrame, since: DataFrame) -> DataFrame:
+def _recomputed(days: DataFrame, since: DataFrame, rows: int) -> DataFrame:
     """Bars from each stock's first changed day on (``since``: stock, ``_since``), with fresh indicators.
 
-    Earlier bars are read only as far as a window reaches back.
+    Earlier bars are read only as far as a window reaches back.  ``rows`` is the number
+    of ``days`` at most: every indicator sorts the bars, so it sets the number of tasks.
     """
-    bars = days.where(_readable()).join(since, STOCK).withColumn("known", F.col("date") < F.col("_since"))
+    bars = dealt(days.where(_readable()).join(since, STOCK), rows, STOCK).withColumn("known", F.col("date") < F.col("_since"))
     back = F.row_number().over(Window.partitionBy(STOCK, "known").orderBy(F.col("date").desc()))
     near = (F.date_diff("_since", "date") < max(MA_WINDOWS)) | (F.col("_back") < KD_BARS)
     reached = bars.withColumn("_back", back).where(~F.col("known") | near).drop("_back", "_since")
@@ -70,7 +72,7 @@ def update_analysis_table(candidates: DataFrame, location: str, number: int) ->
         days = kept.unionByName(changed, allowMissingColumns=True)
     if stored is None:
         days = days.select(*DAY_COLUMNS, *(F.lit(None).cast("double").alias(name) for name in INDICATORS))
-    fresh = _recomputed(days, since)
+    fresh = _recomputed(days, since, new.count() + (stored.count() if stored else 0))
     # Stored values stay before a stock's first changed day; days without a bar have none.
     rest = days.join(since, STOCK, "left").where(F.col("_since").isNull() | (F.col("date") < F.col("_since")) | ~_readable())
     rest = rest.select(*DAY_COLUMNS, *(F.when(_readable(), F.col(name)).alias(name) for name in INDICATORS))

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketspark.plans import analytics
+from marketspark.functions import partitions
+from marketspark.operators import changes
+from marketspark.plans import analytics, inputs, loads, reports
+from marketspark.sinks import analysis_table, change_log
+from marketspark.sources import quotes
+from marketspark.streaming import signals
 
 
 def _plan(df) -> str:
@@ -42,3 +48,12 @@ def test_bars_are_cut_to_the_latest_before_the_shuffle(spark, small_tables, job)
     plan = _plan(getattr(analytics, job)(spark, small_tables))
     limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits), plan
+
+
+def test_analysis_bars_are_shuffled_once_to_tasks_of_bounded_size(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 100)
+    days = inputs.bars(spark, small_tables)
+    since = days.groupBy("stock_code").agg(F.min("date").alias("_since"))
+    fresh = analysis_table._recomputed(days, since, 3000)
+    assert "hashpartitioning(stock_code" in _plan(fresh) and _plan(fresh).count("REPARTITION_BY_NUM") == 1
+    assert fresh.rdd.getNumPartitions() == 30
