@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.partitions import dealt
+
 
 def drop_unchanged(
     df: DataFrame,
@@ -21,6 +23,7 @@ def drop_unchanged(
     order_cols: Sequence[str],
     key: str = "stock_code",
     bucket: Column | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose ``value_cols`` differ (null-safe) from the previous row of their key.
 
@@ -35,6 +38,8 @@ def drop_unchanged(
     Each (key, slice) is compared inside its own partition; the first row of
     a slice is compared with the last row of the key's previous non-empty
     slice, looked up in a small per-slice summary.  Results are identical.
+    With ``rows``, the number of rows of ``df``, the slices are dealt to as many
+    tasks as it asks for.
     """
     record = F.struct(*[F.col(c) for c in value_cols])
     order = [F.col(c) for c in order_cols]
@@ -44,6 +49,8 @@ def drop_unchanged(
         return flagged.where("_changed").drop("_changed")
 
     sliced = df.withColumn("_slice", bucket).withColumn("_record", record)
+    if rows is not None:
+        sliced = dealt(sliced, rows, key, "_slice")
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     with_prev = sliced.withColumn("_prev", F.lag("_record").over(in_slice)).withColumn(
         "_is_last", F.lead(F.lit(True)).over(in_slice).isNull()
@@ -86,6 +93,7 @@ def changed_rows(
     stored: DataFrame, value_cols: Sequence[str], order_cols: Sequence[str], key: str = "stock_code"
 ) -> DataFrame:
     """:func:`drop_unchanged` over stored rows, in as many slices as their number asks for."""
-    slices = -(-stored.count() // SLICE_ROWS)
+    rows = stored.count()
+    slices = -(-rows // SLICE_ROWS)
     bucket = order_slices(stored, order_cols[0], slices) if slices > 1 else None
-    return drop_unchanged(stored, value_cols, order_cols, key, bucket)
+    return drop_unchanged(stored, value_cols, order_cols, key, bucket, rows)

@@ -57,3 +57,12 @@ def test_analysis_bars_are_shuffled_once_to_tasks_of_bounded_size(spark, small_t
     fresh = analysis_table._recomputed(days, since, 3000)
     assert "hashpartitioning(stock_code" in _plan(fresh) and _plan(fresh).count("REPARTITION_BY_NUM") == 1
     assert fresh.rdd.getNumPartitions() == 30
+
+
+def test_sliced_change_detection_uses_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASK_ROWS", 50)
+    monkeypatch.setattr(changes, "SLICE_ROWS", 200)
+    rows = spark.range(1000).select(F.lit("1101").alias("stock_code"), F.col("id").alias("seq"), (F.col("id") / 3).cast("long").alias("v"))
+    kept = changes.changed_rows(rows, ["v"], ["seq"])
+    assert "_slice" in _plan(kept) and ", 20), REPARTITION_BY_NUM" in _plan(kept)
+    assert sorted(r.seq for r in kept.collect()) == list(range(0, 1000, 3))
