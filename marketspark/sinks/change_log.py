@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.functions.joins import small_side
 from marketspark.operators.changes import changed_rows
 
 
@@ -62,7 +63,8 @@ def record_batch(
     last = received.limit(0)
     if earlier:
         last = spark.read.schema(received.schema).parquet(os.path.join(earlier[-1], "last"))
-    first = received.groupBy(key).agg(F.min(place).alias("_first"))
+    earliest = _at_end(received, key, order[0], F.min) if earlier else last
+    first = earliest.groupBy(key).agg(F.min(place).alias("_first"))
     touched = last.join(first, key)
     before = touched.where(place < F.col("_first")).select(*received.columns)
     late = touched.where(place >= F.col("_first")).select(key, "_first")
@@ -79,7 +81,17 @@ def record_batch(
     changes = added.unionByName(gone).select(*received.columns, "kept", F.lit(number).cast("long").alias("batch"))
     changes.write.parquet(os.path.join(folder, "changes"))
     newest = F.max_by(F.struct(*received.columns), place).alias("_row")
-    last.unionByName(received).groupBy(key).agg(newest).select("_row.*").write.parquet(os.path.join(folder, "last"))
+    latest = _at_end(last.unionByName(received), key, order[0], F.max)
+    latest.groupBy(key).agg(newest).select("_row.*").write.parquet(os.path.join(folder, "last"))
+
+
+def _at_end(rows: DataFrame, key: str, by: str, end: Callable[[str], Column]) -> DataFrame:
+    """The rows at each key's first or last ``by`` (``end``: ``F.min`` or ``F.max``).
+
+    Whole records can only be compared by sorting them; these few rows are left to sort.
+    """
+    ends = small_side(rows.groupBy(F.col(key).alias("_key")).agg(end(by).alias("_end")))
+    return rows.join(ends, F.col(key).eqNullSafe(F.col("_key")) & (F.col(by) == F.col("_end")), "left_semi")
 
 
 def _accepted(rows: DataFrame) -> DataFrame:

@@ -66,3 +66,11 @@ def test_sliced_change_detection_uses_tasks_of_bounded_size(spark, monkeypatch):
     kept = changes.changed_rows(rows, ["v"], ["seq"])
     assert "_slice" in _plan(kept) and ", 20), REPARTITION_BY_NUM" in _plan(kept)
     assert sorted(r.seq for r in kept.collect()) == list(range(0, 1000, 3))
+
+
+def test_last_records_are_found_without_sorting_all_rows(spark):
+    rows = spark.createDataFrame([("a", 1, 0), ("a", 2, 0), ("a", 2, 1), (None, 5, 0), (None, 4, 0)], "k string, seq long, position int")
+    for end, want in ((F.max, {("a", 2, 0), ("a", 2, 1), (None, 5, 0)}), (F.min, {("a", 1, 0), (None, 4, 0)})):
+        found = change_log._at_end(rows, "k", "seq", end)
+        assert {tuple(r) for r in found.collect()} == want
+        assert "Sort" not in _plan(found)
