@@ -74,3 +74,9 @@ def test_last_records_are_found_without_sorting_all_rows(spark):
         found = change_log._at_end(rows, "k", "seq", end)
         assert {tuple(r) for r in found.collect()} == want
         assert "Sort" not in _plan(found)
+
+
+def test_filter_on_rejected_polls_does_not_parse_bodies_again(spark, small_tables):
+    plan = quotes.quote_snapshots(inputs.quote_payloads(spark, small_tables))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("parseJson" in line or "from_json" in line or "RLIKE" in line for line in filters)
