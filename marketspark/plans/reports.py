@@ -51,7 +51,9 @@ def live_signals(spark: SparkSession, tables: str, location: str | None = None)
     base = location or run_dir(spark, "live-signals")
     watchlist, calendar, bars = inputs.watchlist(spark, tables), inputs.calendar(spark, tables), inputs.bars(spark, tables)
     polls = live.read_landed_quotes(spark, table_path(tables, "quote_payloads"))
-    candles.record_parts(polls, base, lambda batch: signals.poll_signals(live.quote_stream(batch, watchlist, calendar), bars))
+    # The signals read a batch's polls several times, so they are parsed once into the shared folder.
+    parsed = lambda batch: stored(live.quote_stream(batch, watchlist, calendar), "live-polls")
+    candles.record_parts(polls, base, lambda batch: signals.poll_signals(parsed(batch), bars))
     return signals.read_signals(spark, base)
 
 

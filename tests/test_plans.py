@@ -80,3 +80,10 @@ def test_filter_on_rejected_polls_does_not_parse_bodies_again(spark, small_table
     plan = quotes.quote_snapshots(inputs.quote_payloads(spark, small_tables))._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("parseJson" in line or "from_json" in line or "RLIKE" in line for line in filters)
+
+
+def test_live_signals_parse_each_poll_once(spark, small_tables, monkeypatch):
+    plans, found = [], signals.poll_signals
+    monkeypatch.setattr(signals, "poll_signals", lambda polls, bars: plans.append(_plan(polls)) or found(polls, bars))
+    reports.live_signals(spark, small_tables)
+    assert plans and not any("from_json" in plan for plan in plans)
