@@ -87,3 +87,11 @@ def test_live_signals_parse_each_poll_once(spark, small_tables, monkeypatch):
     monkeypatch.setattr(signals, "poll_signals", lambda polls, bars: plans.append(_plan(polls)) or found(polls, bars))
     reports.live_signals(spark, small_tables)
     assert plans and not any("from_json" in plan for plan in plans)
+
+
+def test_evening_report_deals_its_bars_by_their_number(spark, small_tables, monkeypatch):
+    dealt = []
+    count = lambda df, rows, *keys: dealt.append(rows) or partitions.dealt(df, rows, *keys)
+    monkeypatch.setattr(analysis_table, "dealt", count)
+    reports.evening_report(spark, small_tables)
+    assert dealt == [loads.daily_history_upsert(spark, small_tables).count()]
