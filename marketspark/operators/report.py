@@ -30,26 +30,45 @@ def reach(calendar: DataFrame, date: str) -> int:
     return max(VOLUME_BARS, span + int(GAP_AVERAGES[1][2:]))
 
 
-def evening_report(recent: DataFrame, listings: DataFrame, calendar: DataFrame, thresholds: DataFrame, date: str) -> DataFrame:
-    """One row for each stock of ``listings`` (:func:`first_listings`) on the trading day ``date``.
+def day_prices(last_two: DataFrame, date: str) -> DataFrame:
+    """``stock_code, close, change_pct, up_down, kd_result`` of every stock with a bar on ``date``.
 
-    ``recent`` holds the last :func:`reach` bars of every stock up to ``date`` with K and
-    D; it is read by every signal, so store it first.  Stocks without a bar on
-    ``date`` have null prices and signals.  On a closed or unknown day the report is empty.
+    ``last_two`` holds each stock's last two bars up to ``date`` (without ``rank``).
     """
     day = F.to_date(F.lit(date))
-    last_two = latest_bars(recent, date, 2).drop("rank")
     change = F.try_divide(F.col("close"), F.lag("close").over(by_stock_date())) - 1
     on_date = last_two.withColumn("change_pct", 100 * change).where(F.col("date") == day).select(STOCK, "close", "change_pct")
+    return on_date.join(candle_trend(last_two).where(F.col("date") == day).drop("date"), STOCK).join(
+        kd_cross(last_two, date, date).select(STOCK, F.col("result").alias("kd_result")), STOCK, "left"
+    )
+
+
+def screens(recent: DataFrame, calendar: DataFrame, thresholds: DataFrame, date: str) -> list[DataFrame]:
+    """The volume class on ``date``, and the stocks that are ``rising`` or have an ``ma_gap``: a row per stock in each.
+
+    ``recent`` holds the last :func:`reach` bars of every stock up to ``date``.
+    """
     window = gap_window_dates(calendar, date, GAP_DAYS)
     marked = lambda stocks, name: stocks.select(STOCK, F.lit(True).alias(name))
-    bars = (
-        on_date.join(candle_trend(last_two).where(F.col("date") == day).drop("date"), STOCK)
-        .join(kd_cross(last_two, date, date).select(STOCK, F.col("result").alias("kd_result")), STOCK, "left")
-        .join(volume_class(recent, calendar, thresholds, VOLUME_BARS, date).drop("volume_rank"), STOCK, "left")
-        .join(marked(rising_stocks(recent, date), "rising"), STOCK, "left")
-        .join(marked(ma_gap_screen_fresh(recent, window, *GAP_AVERAGES, GAP_PERCENT, "above"), "ma_gap"), STOCK, "left")
-        .fillna(False, ["rising", "ma_gap"])
-    )
-    open_today = small_side(calendar.where((F.col("date") == day) & (F.col("day_of_stock") != -1)).select(F.lit(True).alias("_open")))
+    return [
+        volume_class(recent, calendar, thresholds, VOLUME_BARS, date).drop("volume_rank"),
+        marked(rising_stocks(recent, date), "rising"),
+        marked(ma_gap_screen_fresh(recent, window, *GAP_AVERAGES, GAP_PERCENT, "above"), "ma_gap"),
+    ]
+
+
+def evening_report(prices: DataFrame, screened: list[DataFrame], listings: DataFrame, calendar: DataFrame, date: str) -> DataFrame:
+    """One row for each stock of ``listings`` (:func:`first_listings`) on the trading day ``date``.
+
+    ``prices`` (:func:`day_prices`) and each of ``screened`` (:func:`screens`) sort the bars
+    several times, and joins by stock would put all those sorts into one task: store them first.
+    Stocks without a bar on ``date`` have null prices and signals.  On a closed or unknown day
+    the report is empty.
+    """
+    bars = prices
+    for found in screened:
+        bars = bars.join(found, STOCK, "left")
+    bars = bars.fillna(False, ["rising", "ma_gap"])
+    is_open = (F.col("date") == F.to_date(F.lit(date))) & (F.col("day_of_stock") != -1)
+    open_today = small_side(calendar.where(is_open).select(F.lit(True).alias("_open")))
     return listings.join(bars, STOCK, "left").join(open_today, F.lit(True), "left_semi")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketspark.functions.partitions import dealt
 from marketspark.operators import charts, forecast, report, trading
 from marketspark.operators.bars import latest_bars
 from marketspark.plans import inputs
@@ -30,7 +31,12 @@ def evening_report(spark: SparkSession, tables: str, location: str | None = None
     recent = stored(latest_bars(bars, date, report.reach(calendar, date)).drop("rank"), "recent-bars")
     section = pages.listing_section(read_table(spark, tables, "listing_pages"))
     placed = pages.placed_securities(section, pages.top_holdings(read_table(spark, tables, "holdings_pages")))
-    lines = report.evening_report(recent, report.first_listings(placed), calendar, inputs.thresholds(spark, tables), date)
+    # Each signal is worked out in tasks of its own, which hold its sorts alone.
+    last_two = stored(latest_bars(recent, date, 2).drop("rank"), "last-bars")
+    prices = stored(report.day_prices(last_two, date), "day-prices")
+    dealt_bars = dealt(recent, recent.count(), "stock_code")
+    screened = [stored(found, "screened") for found in report.screens(dealt_bars, calendar, inputs.thresholds(spark, tables), date)]
+    lines = report.evening_report(prices, screened, stored(report.first_listings(placed), "listings"), calendar, date)
     lines.write.parquet(new_snapshot(os.path.join(base, "reports", date)))
     return stored_report(spark, base, date)
 

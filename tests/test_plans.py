@@ -95,3 +95,15 @@ def test_evening_report_deals_its_bars_by_their_number(spark, small_tables, monk
     monkeypatch.setattr(analysis_table, "dealt", count)
     reports.evening_report(spark, small_tables)
     assert dealt == [loads.daily_history_upsert(spark, small_tables).count()]
+
+
+def test_evening_report_joins_stored_signals(spark, small_tables, monkeypatch):
+    plans, joined = [], reports.report.evening_report
+
+    def note(*parts):
+        plans.append(_plan(lines := joined(*parts)))
+        return lines
+
+    monkeypatch.setattr(reports.report, "evening_report", note)
+    reports.evening_report(spark, small_tables)
+    assert len(plans) == 1 and "Join" in plans[0] and "windowspecdefinition(stock_code" not in plans[0], plans
